@@ -47,9 +47,10 @@ def rows_of(records, columns, digits):
 def assert_same(spark_df, con, sql: str, digits: int = 6):
     columns = spark_df.columns
     got = [r.asDict() for r in spark_df.collect()]
-    expected_df = con.execute(sql).fetchdf()
-    assert list(expected_df.columns) == columns, (list(expected_df.columns), columns)
-    expected = expected_df.astype(object).where(expected_df.notna(), None).to_dict("records")
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    assert names == columns, (names, columns)
+    expected = [dict(zip(names, r)) for r in cur.fetchall()]
     g, e = rows_of(got, columns, digits), rows_of(expected, columns, digits)
     assert len(g) == len(e), (len(g), len(e))
     for a, b in zip(g, e):
