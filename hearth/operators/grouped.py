@@ -124,3 +124,48 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank",
     out = pinned.join(F.broadcast(stats.drop("_n")), on=[*part_cols, "_pid"], how="left")
     out = out.withColumn(rank_col, (F.col("_off") + F.col("_local") - F.col("_first") + 1).cast("long"))
     return out.drop("_pid", "_local", "_first", "_off")
+
+
+def running_sum(df: DataFrame, partition_cols: Sequence[str], order_cols: Sequence[str], value_col: str, out_col: str = "cum") -> DataFrame:
+    """Running sum of `value_col` per partition value in a total order (ROWS frame).
+
+    A range-partitioned sort splits even a huge partition value over many tasks; each
+    task's slice gets a local running sum, and a small table of slice totals supplies
+    the offset of every slice. The order columns must make the order total.
+    """
+    from hearth.session import shared_dir
+
+    shared_dir(df.sparkSession)
+    keys = [*partition_cols, *order_cols]
+    pinned = df.sort(*keys).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+    local_w = Window.partitionBy(*partition_cols, "_pid").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = pinned.withColumn("_local", F.sum(value_col).over(local_w))
+    totals = pinned.groupBy(*partition_cols, "_pid").agg(F.sum(value_col).alias("_t"))
+    before = Window.partitionBy(*partition_cols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.withColumn("_off", F.coalesce(F.sum("_t").over(before), F.lit(0.0))).drop("_t")
+    # One row per (partition value, slice): bounded by values x slices, broadcast.
+    out = local.join(F.broadcast(offsets), on=[*partition_cols, "_pid"], how="left")
+    return out.withColumn(out_col, F.col("_off") + F.col("_local")).drop("_pid", "_local", "_off")
+
+
+def group_quantiles_exact(df: DataFrame, group: str, value: str, probs: Sequence[float]) -> DataFrame:
+    """Exact interpolated quantiles (position p*(n-1)) per group, without holding a group in memory.
+
+    Values are ranked with a distributed sort; only the two order statistics around each
+    requested position are picked out by a join on (group, rank).
+    """
+    vals = df.filter(F.col(value).isNotNull()).select(group, F.col(value).cast("double").alias("_v"))
+    ranked = global_rank(vals, [F.col("_v")], "_rank", partition_cols=[group])
+    counts = vals.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
+    spark = df.sparkSession
+    prob_df = spark.createDataFrame([(i + 1, float(p)) for i, p in enumerate(probs)], "k int, p double")
+    # Every group needs every requested probability: a fixed, small list, broadcast.
+    pos = counts.join(F.broadcast(prob_df), how="inner")
+    pos = pos.withColumn("_h", (F.col("_n") - 1) * F.col("p")).withColumn("_lo", F.floor("_h").cast("long") + 1)
+    pos = pos.withColumn("_hi", F.least(F.col("_lo") + 1, F.col("_n"))).withColumn("_frac", F.col("_h") - F.floor("_h"))
+    need = pos.select(group, F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("_rank")).distinct()
+    picked = ranked.join(need, [group, "_rank"], "inner").select(group, "_rank", "_v")
+    lo = picked.withColumnsRenamed({"_rank": "_lo", "_v": "_xlo"})
+    hi = picked.withColumnsRenamed({"_rank": "_hi", "_v": "_xhi"})
+    out = pos.join(lo, [group, "_lo"]).join(hi, [group, "_hi"])
+    return out.select(group, "k", (F.col("_xlo") + F.col("_frac") * (F.col("_xhi") - F.col("_xlo"))).alias("value"))

@@ -25,7 +25,7 @@ def _norm(v, digits):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, digits) if abs(v) < 1e6 else float(f"{v:.{digits + 2}g}")
+        return v
     if hasattr(v, "tolist"):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
@@ -37,10 +37,16 @@ def _norm(v, digits):
     return v
 
 
+def _key(x):
+    if isinstance(x, float):
+        return (x is None, f"{x:.5g}")
+    return (x is None, str(x))
+
+
 def rows_of(records, columns, digits):
     return sorted(
         (tuple(_norm(r[c], digits) for c in columns) for r in records),
-        key=lambda t: tuple((x is None, str(x)) for x in t),
+        key=lambda t: tuple(_key(x) for x in t),
     )
 
 
@@ -54,4 +60,12 @@ def assert_same(spark_df, con, sql: str, digits: int = 6):
     g, e = rows_of(got, columns, digits), rows_of(expected, columns, digits)
     assert len(g) == len(e), (len(g), len(e))
     for a, b in zip(g, e):
-        assert a == b, (a, b)
+        assert len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b)), (a, b)
+
+
+def _close(x, y):
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(p, q) for p, q in zip(x, y))
+    return x == y
