@@ -46,3 +46,51 @@ def letter_count(text: Column, letter: str) -> Column:
     """Occurrences of a letter in either case; null text counts 0."""
     removed = F.translate(text, letter.lower() + letter.upper(), "")
     return F.coalesce(F.length(text) - F.length(removed), F.lit(0))
+
+
+def occurrences(lowered: Column, key: str) -> Column:
+    """0-based start of every occurrence of `key` (overlapping ones included)."""
+    k = len(key)
+    n = F.length(lowered)
+    positions = F.sequence(F.lit(0), F.greatest(n - k, F.lit(0)))
+    found = F.filter(positions, lambda i: F.substring(lowered, i + 1, k) == F.lit(key))
+    return F.when(n >= k, found).otherwise(F.array().cast("array<int>"))
+
+
+def keyword_context(text: Column, keys: list[str], n: int = 50, prox: int = 25, sep: str = "...") -> Column:
+    """Snippets of +-n characters around keyword hits, in key then position order; a hit
+    closer than `prox` to any hit already accepted is skipped (greedy, via aggregate)."""
+    lowered = F.lower(text)
+    hits = F.concat(*[occurrences(lowered, k) for k in keys]) if keys else F.array().cast("array<int>")
+    accepted = F.aggregate(
+        hits,
+        F.array().cast("array<int>"),
+        lambda acc, i: F.when(F.forall(acc, lambda j: F.abs(i - j) >= prox), F.concat(acc, F.array(i))).otherwise(acc),
+    )
+    length = F.length(text)
+
+    def snippet(i):
+        start = F.greatest(i - n, F.lit(0))
+        stop = F.least(length - 1, i + n)
+        return F.substring(text, start + 1, stop - start + 1)
+
+    return F.coalesce(F.array_join(F.transform(accepted, snippet), sep), F.lit(""))
+
+
+def keyword_sentences(text: Column, keys: list[str], n: int = 1, sep: str = "|~*~|") -> Column:
+    """Full-stop-delimited pieces holding keyword hits (with n-1 pieces each side),
+    each emitted once in first-hit order."""
+    pieces = F.split(text, "(?<=\\.)")
+    pieces = F.filter(pieces, lambda p, idx: (p != "") | (idx < F.size(pieces) - 1))
+    lens = F.transform(pieces, lambda p: F.length(p))
+    starts = F.transform(lens, lambda _, idx: F.aggregate(F.slice(lens, 1, idx), F.lit(0), lambda a, b: a + b))
+    lowered = F.lower(text)
+    hits = F.concat(*[occurrences(lowered, k) for k in keys]) if keys else F.array().cast("array<int>")
+    idx = F.array_distinct(F.transform(hits, lambda i: F.size(F.filter(starts, lambda s: s <= i)) - 1))
+
+    def around(k):
+        first = F.greatest(k - (n - 1), F.lit(0))
+        last = F.least(k + (n - 1), F.size(pieces) - 1)
+        return F.array_join(F.slice(pieces, first + 1, last - first + 1), "")
+
+    return F.coalesce(F.array_join(F.transform(idx, around), sep), F.lit(""))

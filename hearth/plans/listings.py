@@ -262,3 +262,141 @@ def price_linear_trends(spark: SparkSession, base_dir: str) -> DataFrame:
         F.when(ok, F.col("my") - slope * F.col("mx")).alias("intercept"),
         F.when(ok & (F.col("syy") > 0), F.col("sxy") * F.col("sxy") / (F.col("sxx") * F.col("syy"))).alias("r2"),
     )
+
+
+# Words never screened as description terms.
+SCREEN_STOPWORDS = ["and", "or", "of", "to"]
+CONTEXT_KEYS = ["pool", "theatre", "rented"]
+
+
+def _description_tokens(col: str = "description"):
+    from hearth.functions.text import FILTER_CLASS_WITH_DIGITS, tokens
+
+    return tokens(F.col(col), FILTER_CLASS_WITH_DIGITS)
+
+
+def term_screen(spark: SparkSession, base_dir: str, min_count: int = 50, cutoff: float = 1e-8) -> DataFrame:
+    """Description words whose presence shifts the mean sale price (t-test per word,
+    Benjamini-Hochberg over all candidates). One pass builds per-word moments; the
+    'without' group of each word is the corpus total minus its 'with' group."""
+    from hearth.operators.stats import bh_adjust, student_t
+
+    rows = listing_rows(spark, base_dir).select(L.price().alias("price"), "description")
+    rows = rows.filter(F.col("price").isNotNull() & F.col("description").isNotNull())
+    rows = rows.select("price", _description_tokens().alias("toks"))
+    totals = rows.agg(F.count(F.lit(1)).alias("n"), F.avg("price").alias("m")).first()
+    n_all, mean_all = totals["n"], totals["m"]
+    if not n_all:
+        return spark.createDataFrame([], "term string, occurrences bigint, n_docs bigint, price_diff double, t double, p_value double, p_adjusted double")
+    centred = rows.withColumn("y", F.col("price") - F.lit(mean_all))
+    corpus = centred.agg(F.sum("y").alias("sy"), F.sum(F.col("y") * F.col("y")).alias("syy")).first()
+    occ = centred.select(F.explode("toks").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("occurrences"))
+    occ = occ.filter((F.col("occurrences") >= min_count) & ~F.col("term").isin(SCREEN_STOPWORDS))
+    docs = centred.select("y", F.explode(F.array_distinct("toks")).alias("term")).groupBy("term").agg(
+        F.count(F.lit(1)).alias("n_docs"), F.sum("y").alias("s1"), F.sum(F.col("y") * F.col("y")).alias("q1")
+    )
+    cand = occ.join(docs, "term").filter((F.col("n_docs") > 50) & (F.col("n_docs") < n_all))
+    n1, n2 = F.col("n_docs"), F.lit(n_all) - F.col("n_docs")
+    s2, q2 = F.lit(corpus["sy"]) - F.col("s1"), F.lit(corpus["syy"]) - F.col("q1")
+    m1, m2 = F.col("s1") / n1, s2 / n2
+    ss1 = F.greatest(F.lit(0.0), F.col("q1") - n1 * m1 * m1)
+    ss2 = F.greatest(F.lit(0.0), q2 - n2 * m2 * m2)
+    test = student_t(n1, m1, ss1, n2, m2, ss2)
+    tested = cand.select("term", "occurrences", "n_docs", (m1 - m2).alias("price_diff"),
+                         test["t"].alias("t"), test["p_value"].alias("p_value"))
+    adjusted = bh_adjust(tested, "p_value")
+    return adjusted.filter(F.col("p_adjusted") < cutoff)
+
+
+def term_flags(spark: SparkSession, base_dir: str, max_terms: int = 2500) -> DataFrame:
+    """Whole-word 0/1 flag of every screened term on every distinct listing row."""
+    terms = [r["term"] for r in term_screen(spark, base_dir).select("term").orderBy("term").limit(max_terms + 1).collect()]
+    if len(terms) > max_terms:
+        raise ValueError(f"more than {max_terms} screened terms; raise max_terms")
+    rows = listing_rows(spark, base_dir).select(*KEYS, _description_tokens().alias("toks"))
+    if not terms:
+        return rows.select(*KEYS, F.lit(None).cast("string").alias("term"), F.lit(0).alias("flag")).limit(0)
+    out = rows.withColumn("term", F.explode(F.array(*[F.lit(t) for t in terms])))
+    return out.select(*KEYS, "term", F.coalesce(F.array_contains("toks", F.col("term")), F.lit(False)).cast("int").alias("flag"))
+
+
+def price_box_cox(spark: SparkSession, base_dir: str) -> DataFrame:
+    from hearth.ml.power import box_cox, fit_lambda, inverse_box_cox
+
+    prices = listing_rows(spark, base_dir).select(L.price().alias("price")).filter(F.col("price") > 0)
+    lam, n = fit_lambda(prices, "price", "box-cox")
+    y = box_cox(F.col("price"), lam)
+    err = prices.agg(F.max(F.abs(F.col("price") - inverse_box_cox(y, lam)))).first()[0]
+    return spark.createDataFrame([(lam, n, err)], "lambda double, n bigint, max_inverse_error double")
+
+
+def _descriptions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return load(spark, base_dir, "listings_raw", ["mls_num", "description"]).filter(
+        F.col("description").isNotNull()
+    ).distinct()
+
+
+def keyword_context(spark: SparkSession, base_dir: str) -> DataFrame:
+    from hearth.functions.text import keyword_context as ctx
+
+    df = _descriptions(spark, base_dir)
+    return df.select("mls_num", ctx(F.col("description"), CONTEXT_KEYS, 50, 25, "...").alias("context"))
+
+
+def keyword_sentences(spark: SparkSession, base_dir: str) -> DataFrame:
+    from hearth.functions.text import keyword_sentences as sent
+
+    df = _descriptions(spark, base_dir)
+    return df.select("mls_num", sent(F.col("description"), CONTEXT_KEYS, 1, "|~*~|").alias("sentences"))
+
+
+def ingest(spark: SparkSession, base_dir: str, table_root: str | None = None) -> DataFrame:
+    """Raw listings read with their declared schema, exact repeats dropped, written as
+    the listing table (replacing earlier output) and read back."""
+    from hearth.session import stable_path
+    from hearth.sources.store import read_current, replace_table
+
+    root = table_root or stable_path(spark, "listings")
+    replace_table(listing_rows(spark, base_dir), root)
+    return read_current(spark, root)
+
+
+def latest_per_listing(df: DataFrame) -> DataFrame:
+    """One row per listing number: latest scrape date, then greatest city, then url."""
+    from hearth.sources.tables import LISTINGS_RAW
+
+    cols = [f.name for f in LISTINGS_RAW.fields]
+    order = F.struct(F.to_date("date_scraped", "yyyy-MM-dd").alias("d"), F.col("city"), F.col("url"))
+    best = df.groupBy("mls_num").agg(F.max_by(F.struct(*cols), order).alias("_r"))
+    return best.select("_r.*")
+
+
+def merge_latest(stored: DataFrame | None, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Merge a batch into the stored table; returns (new table, rejected rows).
+
+    Rows whose scrape date is not a valid date are rejected. The merge keeps the
+    latest row per listing number, so re-merging a batch changes nothing and batches
+    may arrive in any order or split.
+    """
+    valid = F.try_to_date(F.col("date_scraped"), "yyyy-MM-dd").isNotNull()
+    rejects = batch.filter(~F.coalesce(valid, F.lit(False)))
+    good = batch.filter(valid)
+    combined = good if stored is None else stored.unionByName(good)
+    return latest_per_listing(combined), rejects
+
+
+def merge_latest_job(spark: SparkSession, base_dir: str, table_root: str | None = None) -> DataFrame:
+    """Merge the raw listing table, as one batch, into the stored current-listing table."""
+    import hashlib
+
+    from hearth.session import stable_path
+    from hearth.sources.store import read_current, replace_table
+
+    tag = hashlib.sha1(base_dir.encode()).hexdigest()[:10]
+    root = table_root or stable_path(spark, f"listings_latest-{tag}")
+    stored = read_current(spark, root)
+    table, rejects = merge_latest(stored, load(spark, base_dir, "listings_raw"))
+    table = table.checkpoint(eager=True)
+    rejects.write.mode("append").parquet(f"{root}_rejects")
+    replace_table(table, root)
+    return read_current(spark, root)

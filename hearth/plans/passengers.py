@@ -179,3 +179,18 @@ def fare_density(spark: SparkSession, base_dir: str, points: int = 1000, reach:
         "x",
         (F.coalesce(F.col("ksum"), F.lit(0.0)) / (F.col("n") * F.col("h"))).alias("density"),
     )
+
+
+def fare_age_power_transform(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Maximum-likelihood Yeo-Johnson exponent for fare and age, with the mean and
+    population standard deviation of the transformed values."""
+    from hearth.ml.power import fit_lambdas, transform_stats
+
+    df = passengers(spark, base_dir, ["fare", "age"])
+    fitted = fit_lambdas(df, ["fare", "age"], "yeo-johnson")
+    rows = []
+    for c in ["fare", "age"]:
+        lam, n = fitted[c]
+        m, s = transform_stats(df, c, lam, "yeo-johnson") if n else (None, None)
+        rows.append((c, lam if n else None, n, m, s))
+    return spark.createDataFrame(rows, "column string, lambda double, n bigint, mean_y double, std_y double")
