@@ -48,9 +48,27 @@ def letter_count(text: Column, letter: str) -> Column:
     return F.coalesce(F.length(text) - F.length(removed), F.lit(0))
 
 
+def _self_overlaps(key: str) -> bool:
+    return any(key[:i] == key[-i:] for i in range(1, len(key)))
+
+
 def occurrences(lowered: Column, key: str) -> Column:
-    """0-based start of every occurrence of `key` (overlapping ones included)."""
+    """0-based start of every occurrence of `key` (overlapping ones included).
+
+    A key that cannot overlap itself is found by one split on the literal key, whose
+    piece lengths give the positions; other keys are checked at every position.
+    """
     k = len(key)
+    if k and not _self_overlaps(key):
+        import re
+
+        pieces = F.split(lowered, re.escape(key))
+        lens = F.transform(pieces, lambda p: F.length(p))
+        ends = F.aggregate(
+            lens, F.array().cast("array<int>"),
+            lambda acc, x: F.concat(acc, F.array(F.coalesce(F.try_element_at(acc, F.lit(-1)), F.lit(-k)) + F.lit(k) + x)),
+        )
+        return F.coalesce(F.slice(ends, 1, F.greatest(F.size(ends) - 1, F.lit(0))), F.array().cast("array<int>"))
     n = F.length(lowered)
     positions = F.sequence(F.lit(0), F.greatest(n - k, F.lit(0)))
     found = F.filter(positions, lambda i: F.substring(lowered, i + 1, k) == F.lit(key))

@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.functions.text import letter_count, lookup_ids, pad_tail, strip_ws, tokens
+from hearth.functions.text import pad_tail, strip_ws, tokens
 from hearth.operators.grouped import global_rank
-from hearth.session import stable_path
+from hearth.session import shared_dir, stable_path
 from hearth.sources.store import read_current, replace_table
 from hearth.sources.tables import load
 
@@ -111,20 +111,36 @@ def vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:
     return vocabulary_table(verdict_posts(spark, base_dir))
 
 
-def _vocab_map(vocab: DataFrame) -> dict[str, int]:
-    return {r["word"]: r["index"] for r in vocab.collect()}
+def encode(posts: DataFrame, vocab: DataFrame) -> DataFrame:
+    """(post_id, flair, ids): each post's in-vocabulary token ids in text order.
+
+    Tokens meet the capped vocabulary (at most a few thousand rows, broadcast) in a
+    hash join, then are gathered back per post in position order; a post's tokens are
+    bounded by its text, so no group grows with the table.
+    """
+    keyed = posts.select("post_id", F.col("tag").alias("flair"), _tokens(posts).alias("_t")).withColumn(
+        "_rid", F.monotonically_increasing_id()
+    )
+    shared_dir(posts.sparkSession)
+    keyed = keyed.checkpoint(eager=True)
+    toks = keyed.select("_rid", F.posexplode("_t").alias("_pos", "word"))
+    hits = toks.join(F.broadcast(vocab.select("word", "index")), "word")
+    gathered = hits.groupBy("_rid").agg(F.array_sort(F.collect_list(F.struct("_pos", "index"))).alias("_h"))
+    out = keyed.join(gathered, "_rid", "left")
+    ids = F.coalesce(F.transform("_h", lambda h: h["index"]), F.array().cast("array<int>"))
+    return out.select("post_id", "flair", ids.alias("ids"))
 
 
 def sequences(spark: SparkSession, base_dir: str, length: int = SEQUENCE_LENGTH) -> DataFrame:
     posts = verdict_posts(spark, base_dir)
-    ids = lookup_ids(_tokens(posts), _vocab_map(vocabulary_table(posts)))
-    return posts.select("post_id", F.col("tag").alias("flair"), pad_tail(ids, length).alias("seq"))
+    enc = encode(posts, vocabulary_table(posts))
+    return enc.select("post_id", "flair", pad_tail(F.col("ids"), length).alias("seq"))
 
 
 def bag_of_words(spark: SparkSession, base_dir: str) -> DataFrame:
     posts = verdict_posts(spark, base_dir)
-    ids = lookup_ids(_tokens(posts), _vocab_map(vocabulary_table(posts)))
-    return posts.select("post_id", F.col("tag").alias("flair"), F.array_sort(F.array_distinct(ids)).alias("word_ids"))
+    enc = encode(posts, vocabulary_table(posts))
+    return enc.select("post_id", "flair", F.array_sort(F.array_distinct("ids")).alias("word_ids"))
 
 
 def balance_classes(spark: SparkSession, base_dir: str, ratio: float = 1.5, majority: str = "not wrong") -> DataFrame:
@@ -146,11 +162,36 @@ def balance_classes(spark: SparkSession, base_dir: str, ratio: float = 1.5, majo
     return others.unionByName(kept)
 
 
+LETTERS = [chr(c) for c in range(ord("a"), ord("z") + 1)]
+
+
+def _letter_batches(batches):
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    for batch in batches:
+        col = batch.column(0)
+        counts = []
+        for x in LETTERS:
+            n = pc.sum(pc.count_substring(col, x)).as_py() or 0
+            n += pc.sum(pc.count_substring(col, x.upper())).as_py() or 0
+            counts.append(pa.array([n], pa.int64()))
+        yield pa.RecordBatch.from_arrays(counts, names=LETTERS)
+
+
 def letter_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Case-insensitive a-z counts over every post body, 26 rows, zeros included."""
+    """Case-insensitive a-z counts over every post body, 26 rows, zeros included.
+
+    Each Arrow batch of bodies is counted with vectorised substring counts, one small
+    row of 26 partial sums per batch, which Spark then adds up.
+    """
+    from hearth.session import ship_package
+
+    ship_package(spark)
     text = load(spark, base_dir, "posts", ["selftext"]).select("selftext")
-    letters = [chr(c) for c in range(ord("a"), ord("z") + 1)]
-    wide = text.agg(*[F.sum(letter_count(F.col("selftext"), x)).alias(x) for x in letters])
+    letters = LETTERS
+    partial = text.mapInArrow(_letter_batches, ", ".join(f"{x} long" for x in letters))
+    wide = partial.agg(*[F.sum(x).alias(x) for x in letters])
     long = wide.unpivot([], letters, "letter", "occurrences")
     return long.select("letter", F.coalesce(F.col("occurrences"), F.lit(0)).cast("bigint").alias("occurrences"))
 
