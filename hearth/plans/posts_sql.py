@@ -83,3 +83,19 @@ LETTER_COUNTS_A_TO_Z = " UNION ALL ".join(
     f"SELECT '{c}' AS letter, CAST(coalesce(sum(length(selftext) - length(replace(replace(selftext, '{c}', ''), '{c.upper()}', ''))), 0) AS BIGINT) AS occurrences FROM posts"
     for c in "abcdefghijklmnopqrstuvwxyz"
 )
+
+DISTINCT_POSTS_PER_FORUM_AND_DAY = """
+SELECT forum, CAST(make_timestamp(CAST(created_utc * 1000000 AS BIGINT)) AS DATE) AS day, count(DISTINCT post_id) AS posts
+FROM posts GROUP BY 1, 2
+"""
+
+LATEST_VERSION_PER_POST = """
+WITH n AS (
+  SELECT post_id, forum, make_timestamp(CAST(created_utc * 1000000 AS BIGINT)) AS created, fetched_at,
+         lower(title) AS title, replace(selftext, chr(10), '') AS text,
+         coalesce(lower(link_flair_text), 'none') AS tag, feed, link_flair_text
+  FROM posts),
+r AS (SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY fetched_at DESC, feed DESC,
+             link_flair_text DESC NULLS LAST, title DESC NULLS LAST, text DESC NULLS LAST, created DESC, forum DESC) AS rn FROM n)
+SELECT post_id, forum, created, fetched_at, title, text, tag FROM r WHERE rn = 1
+"""
