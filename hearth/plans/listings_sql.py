@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the listing jobs return."""
+"""SQL statements (DuckDB dialect) stating what the listing jobs return."""
 
 _PRICE = "CASE WHEN regexp_replace(sold_price, '[^0-9]', '', 'g') <> '' THEN CAST(regexp_replace(sold_price, '[^0-9]', '', 'g') AS DOUBLE) END"
 _DISTRICT = "trim(split_part(display_address, ',', 4))"

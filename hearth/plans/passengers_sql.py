@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the passenger jobs return.
+"""SQL statements (DuckDB dialect) stating what the passenger jobs return.
 
 Each constant reads the raw tables as views named after them; the tests compare
 the Spark jobs with these statements.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the forum post jobs return."""
+"""SQL statements (DuckDB dialect) stating what the forum post jobs return."""
 
 _NORMALISED = """
 SELECT DISTINCT make_timestamp(CAST(created_utc * 1000000 AS BIGINT)) AS created,

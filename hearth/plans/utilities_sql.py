@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the utility jobs return."""
+"""SQL statements (DuckDB dialect) stating what the utility jobs return."""
 
 _PERCENT_LIST = "[" + ", ".join(f"{k / 100}" for k in range(1, 101)) + "]"
 
