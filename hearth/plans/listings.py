@@ -366,7 +366,10 @@ def latest_per_listing(df: DataFrame) -> DataFrame:
     from hearth.sources.tables import LISTINGS_RAW
 
     cols = [f.name for f in LISTINGS_RAW.fields]
-    order = F.struct(F.to_date("date_scraped", "yyyy-MM-dd").alias("d"), F.col("city"), F.col("url"))
+    # Rows equal in date, city and url may still differ: the remaining columns, in
+    # schema order, break such ties so every rerun keeps the same row.
+    order = F.struct(F.try_to_date(F.col("date_scraped"), "yyyy-MM-dd").alias("d"), F.col("city"), F.col("url"),
+                     *[F.col(c) for c in cols])
     best = df.groupBy("mls_num").agg(F.max_by(F.struct(*cols), order).alias("_r"))
     return best.select("_r.*")
 

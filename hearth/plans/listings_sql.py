@@ -227,3 +227,42 @@ SELECT city, predictor, n,
        CASE WHEN n >= 2 AND sxx > 0 AND syy > 0 THEN sxy * sxy / (sxx * syy) END AS r2
 FROM a
 """
+
+DISTINCT_RAW_LISTINGS = "SELECT DISTINCT * FROM listings_raw"
+
+_LISTING_COLUMNS = [
+    "mls_num", "address", "list_price", "sold_price", "beds", "baths", "parking", "description", "type", "levels",
+    "sqft_range", "taxes", "laundry_level", "central_vac", "fireplace", "acreage", "lot_size", "exterior_type", "garage",
+    "age", "basement_details", "driveway", "garage_spaces", "heat_type", "ac_type", "heating_fuel", "extras",
+    "sqft_calc", "n_rooms", "room_floors", "room_names", "city", "date_scraped", "url",
+]
+_ALL_DESC = ", ".join(f"{c} DESC NULLS LAST" for c in _LISTING_COLUMNS)
+
+LATEST_ROW_PER_LISTING = f"""
+WITH v AS (SELECT *, CAST(try_strptime(date_scraped, '%Y-%m-%d') AS DATE) AS d FROM listings_raw),
+r AS (SELECT *, row_number() OVER (PARTITION BY mls_num ORDER BY d DESC, city DESC NULLS LAST, url DESC NULLS LAST, {_ALL_DESC}) AS rn
+      FROM v WHERE d IS NOT NULL)
+SELECT * EXCLUDE (d, rn) FROM r WHERE rn = 1
+"""
+
+FLOORS_AND_ADJUSTED_ROOMS = f"""
+WITH d AS (SELECT DISTINCT * FROM listings_raw),
+f AS (
+  SELECT mls_num, date_scraped, city, room_floors, room_names, basement_details, n_rooms, beds, baths,
+         CASE WHEN room_floors IS NULL THEN NULL ELSE greatest(1, len(list_distinct(list_filter(string_split(
+           replace(replace(replace(replace(replace(replace(replace(lower(room_floors), ',', ''), 'sub-bsmt', ''), 'bsmt', ''),
+             'in betwn', ''), 'ground', 'main'), 'lower', 'main'), 'upper', '2nd'), ' '), lambda s: s <> '')))) END AS floors,
+         CAST(nullif(n_rooms, 0) - (length(lower(room_names)) - length(regexp_replace(lower(room_names), 'bedroom|master|bathroom', '', 'g'))) * 0
+           - len(regexp_extract_all(lower(room_names), 'bedroom|master|bathroom')) AS INTEGER) AS other_rooms,
+         (CASE WHEN NOT contains(lower(basement_details), 'none') THEN 1 ELSE 0 END)
+           + (CASE WHEN contains(lower(basement_details), 'and') THEN 1 ELSE 0 END) AS bsmt,
+         {_BEDS} + {_BEDS_OTHER} AS beds_total,
+         TRY_CAST(trim(baths) AS INTEGER) AS baths_n
+  FROM d),
+m AS (SELECT median(CAST(coalesce(floors, 0) AS DOUBLE)) AS mf, median(CAST(other_rooms AS DOUBLE)) AS mo FROM f)
+SELECT mls_num, date_scraped, city,
+       coalesce(CAST(floors AS DOUBLE), m.mf) + CASE WHEN contains(lower(room_floors), 'in betwn') THEN 0.25 ELSE 0.0 END AS n_floors,
+       other_rooms,
+       CAST(coalesce(CAST(other_rooms AS DOUBLE), m.mo) + beds_total + baths_n + bsmt AS DOUBLE) AS adjusted_rooms
+FROM f, m
+"""
