@@ -1,5 +1,7 @@
 """Listing text jobs against direct Python versions of their definitions."""
 
+import re
+
 import duckdb
 import pytest
 from pyspark.sql import functions as F
@@ -84,3 +86,39 @@ def test_small_text_cases(spark):
     lots = spark.createDataFrame([("x", "25 x 120 feet"), ("y", "0 x 100 feet"), ("z", None)], "mls_num string, lot_size string")
     got = {r["mls_num"]: (r["lot_front"], r["lot_depth"], r["lot_area"]) for r in L.lot_dimensions(lots).collect()}
     assert got == {"x": (25.0, 120.0, 3000.0), "y": (None, 100.0, None), "z": (None, None, None)}
+
+
+BASE_AREA = re.compile(r"[0-9,]+ sq(uare)?\.? ?f(oo|ee)?t\.?")
+
+
+def brute_text_area(text):
+    """Every non-overlapping match of the area pattern, skipped when 'lot ' comes right
+    before it, ' lot' right after it, or its number run starts inside a longer number."""
+    if text is None:
+        return None
+    low = text.lower()
+    total, found = 0.0, False
+    for m in BASE_AREA.finditer(low):
+        start, end = m.start(), m.end()
+        run = re.match(r"[0-9,]+", m.group(0)).group(0)
+        if low[max(0, start - 4):start] == "lot " or low[end:end + 4] == " lot":
+            continue
+        before = low[start - 1] if start else ""
+        if before.isdigit() or before == "," or (before == "." and start >= 2 and low[start - 2].isdigit()):
+            continue
+        digits = run.replace(",", "")
+        if digits:
+            total += float(digits)
+            found = True
+    return total if found else None
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_text_area_matches_definition(spark, sf_dir, odd_dir, which):
+    base = sf_dir if which == "sf" else odd_dir
+    rows = duckdb.sql(f"SELECT DISTINCT * FROM '{base}/listings_raw.parquet'").fetchall()
+    cols = [c[0] for c in duckdb.sql(f"DESCRIBE SELECT * FROM '{base}/listings_raw.parquet'").fetchall()]
+    i = cols.index("description")
+    expected = sorted(((r[0], r[cols.index("date_scraped")], r[cols.index("city")]), brute_text_area(r[i])) for r in rows)
+    got = sorted(((r["mls_num"], r["date_scraped"], r["city"]), r["text_sqft"]) for r in jobs.text_area(spark, base).collect())
+    assert got == expected
