@@ -11,6 +11,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 POINTER = "_CURRENT"
 
@@ -76,3 +77,31 @@ def replace_table(df: DataFrame, root: str, version: str | None = None) -> str:
         final_path.toUri(), spark.sparkContext._jsc.hadoopConfiguration()
     ).rename(tmp_path, final_path, options)
     return version
+
+
+def merge_into_partitions(fresh: DataFrame, root: str, partition_col: str, merge) -> None:
+    """Merge `fresh` rows into a table partitioned by `partition_col`, rewriting only the
+    partitions the new rows touch (dynamic partition overwrite).
+
+    `merge(rows)` reduces stored plus fresh rows to the rows to keep. The merged rows are
+    checkpointed before writing, so the write never reads the files it replaces. Merges
+    must be idempotent: a retried batch rewrites the same partitions with the same rows.
+    """
+    spark = fresh.sparkSession
+    root = root.rstrip("/")
+    fresh = fresh.checkpoint(eager=True)
+    touched = [r[0] for r in fresh.select(partition_col).distinct().collect()]
+    if not touched:
+        return
+    fs, p = _fs(spark, root)
+    combined = fresh
+    if fs.exists(p):
+        stored = spark.read.parquet(root).filter(F.col(partition_col).isin(touched))
+        combined = stored.unionByName(fresh.select(*stored.columns))
+    merged = merge(combined).checkpoint(eager=True)
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        merged.write.mode("overwrite").partitionBy(partition_col).parquet(root)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)

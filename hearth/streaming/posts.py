@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.session import output_path
-from hearth.sources.store import read_current, replace_table
+from hearth.sources.store import merge_into_partitions
 from hearth.sources.tables import SCHEMAS
 
 POST_COLUMNS = ["post_id", "forum", "created", "fetched_at", "title", "text", "tag"]
@@ -48,18 +48,17 @@ def latest_per_post(rows: DataFrame) -> DataFrame:
 
 
 def upsert_latest(spark: SparkSession, source_dir: str, table_root: str, checkpoint: str,
-                  glob: str = "posts*.parquet", files_per_batch: int = 1) -> DataFrame:
+                  glob: str = "posts*.parquet", files_per_batch: int = 1, buckets: int = 64) -> DataFrame:
     """Stream posts into a stored table holding the latest version of each post.
 
-    Each micro-batch is reduced to its latest rows, merged with the stored table and
-    written as a new version named by the batch id; a replayed batch rewrites the same
-    version with the same rows, so nothing is lost or applied twice.
+    The table is split into `buckets` partitions by a hash of post_id. Each micro-batch
+    is reduced to its latest rows and merged only into the buckets it touches; the merge
+    keeps the greatest version, so a replayed batch changes nothing and no row is lost
+    or applied twice.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        fresh = latest_per_post(_versioned(batch))
-        stored = read_current(spark, table_root)
-        combined = fresh if stored is None else stored.unionByName(fresh)
-        replace_table(latest_per_post(combined), table_root, version=f"batch-{batch_id:09d}")
+        fresh = latest_per_post(_versioned(batch)).withColumn("bucket", F.pmod(F.xxhash64("post_id"), F.lit(buckets)))
+        merge_into_partitions(fresh, table_root, "bucket", latest_per_post)
 
     query = (
         post_stream(spark, source_dir, glob, files_per_batch).writeStream
@@ -69,8 +68,7 @@ def upsert_latest(spark: SparkSession, source_dir: str, table_root: str, checkpo
         .start()
     )
     query.awaitTermination()
-    table = read_current(spark, table_root)
-    return None if table is None else table.select(*POST_COLUMNS)
+    return spark.read.parquet(table_root).select(*POST_COLUMNS)
 
 
 def daily_distinct_counts(spark: SparkSession, source_dir: str, table_root: str, checkpoint: str,
@@ -95,12 +93,13 @@ def daily_distinct_counts(spark: SparkSession, source_dir: str, table_root: str,
     )
     counts = stream.dropDuplicates(["forum", "day", "post_id"]).groupBy("forum", "day").count()
 
+    def keep_latest(rows: DataFrame) -> DataFrame:
+        # Counts only grow, so the largest stored count of a (forum, day) is the current one.
+        return rows.groupBy("forum", "day", "month").agg(F.max("posts").alias("posts"))
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.select("forum", "day", F.col("count").alias("posts"))
-        stored = read_current(spark, table_root)
-        if stored is not None:
-            fresh = stored.join(fresh.select("forum", "day"), ["forum", "day"], "left_anti").unionByName(fresh)
-        replace_table(fresh, table_root, version=f"batch-{batch_id:09d}")
+        fresh = batch.select("forum", "day", F.col("count").alias("posts"), F.trunc("day", "month").alias("month"))
+        merge_into_partitions(fresh, table_root, "month", keep_latest)
 
     query = (
         counts.writeStream.outputMode("update")
@@ -110,7 +109,7 @@ def daily_distinct_counts(spark: SparkSession, source_dir: str, table_root: str,
         .start()
     )
     query.awaitTermination()
-    return read_current(spark, table_root)
+    return spark.read.parquet(table_root).select("forum", "day", "posts")
 
 
 def stream_upsert_job(spark: SparkSession, base_dir: str) -> DataFrame:
