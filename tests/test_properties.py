@@ -110,3 +110,22 @@ def test_ticket_group_small_case(spark):
     df = spark.createDataFrame(rows, "passenger_id long, ticket string, fare double, parch int")
     got = {r["passenger_id"]: (r["fare_share"], r["with_children"]) for r in ticket_groups(df).collect()}
     assert got == {1: (10.0, 1), 2: (10.0, 1), 3: (10.0, 1), 4: (9.0, 0)}
+
+
+def test_cut_and_simplest_setting(spark):
+    from hearth.operators.clean import cut, select_within_std
+
+    df = spark.createDataFrame([(0.0,), (20.0,), (20.5,), (79.0,), (None,)], "age double")
+    got = [r["b"] for r in cut(df, "age", 20, "b").orderBy(F.asc_nulls_last("age")).collect()]
+    assert got == [None, 1, 2, 4, None]
+    res = spark.createDataFrame([(1, 0.80, 0.02), (3, 0.81, 0.02), (7, 0.70, 0.01)], "depth int, score double, sd double")
+    assert select_within_std(res, "score", "sd", [F.col("depth")]).first()["depth"] == 1
+
+
+def test_apply_patches_sets_null_and_values(spark):
+    from hearth.operators.clean import apply_patches
+
+    df = spark.createDataFrame([("a", 1, "x"), ("b", 2, "y")], "k string, n int, s string")
+    patches = spark.createDataFrame([("a", None, "z", True, True)], "k string, n int, s string, n__set boolean, s__set boolean")
+    got = {r["k"]: (r["n"], r["s"]) for r in apply_patches(df, patches, "k", ["n", "s"]).collect()}
+    assert got == {"a": (None, "z"), "b": (2, "y")}
