@@ -129,3 +129,17 @@ def test_apply_patches_sets_null_and_values(spark):
     patches = spark.createDataFrame([("a", None, "z", True, True)], "k string, n int, s string, n__set boolean, s__set boolean")
     got = {r["k"]: (r["n"], r["s"]) for r in apply_patches(df, patches, "k", ["n", "s"]).collect()}
     assert got == {"a": (None, "z"), "b": (2, "y")}
+
+
+def test_nearest_site_grid_search_agrees_with_inline_search(spark):
+    from hearth.operators.joins import nearest_site
+
+    rng = random.Random(1)
+    pts = spark.createDataFrame([(i, 43.6 + rng.random() * 0.3, -79.6 + rng.random() * 0.4) for i in range(300)]
+                                + [(999, None, None)], "pid long, latitude double, longitude double")
+    st = spark.createDataFrame([(j, f"s{j}", 43.6 + rng.random() * 0.3, -79.6 + rng.random() * 0.4) for j in range(200)],
+                               "station_id int, name string, latitude double, longitude double")
+    inline = {r["pid"]: (r["_sid"], round(r["_km"], 9) if r["_km"] is not None else None) for r in nearest_site(pts, st, "pid").collect()}
+    grid = {r["pid"]: (r["_sid"], round(r["_km"], 9) if r["_km"] is not None else None)
+            for r in nearest_site(pts, st, "pid", broadcast_limit=10, cell_deg=0.02).collect()}
+    assert inline == grid and inline[999] == (None, None)
