@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float]) -> list[float | None]:
     """Exact linearly interpolated quantiles (position p*(n-1)) of a column, as a short list.
 
-    Only the len(probs) numbers come back to the driver.
+    Computed from a distributed sort (see `group_quantiles_exact`), so no task holds the
+    column's distinct values; only the len(probs) numbers come back to the driver.
     """
-    row = df.agg(F.percentile(F.col(col).cast("double"), F.lit(list(probs))).alias("q")).first()
-    return list(row["q"]) if row and row["q"] is not None else [None] * len(probs)
+    one = df.select(F.lit(0).alias("_g"), F.col(col).alias("_v"))
+    got = {r["k"]: r["value"] for r in group_quantiles_exact(one, "_g", "_v", probs).collect()}
+    return [got.get(i + 1) for i in range(len(probs))]
 
 
 def count_below(c: Column, edges: Sequence[float]) -> Column:

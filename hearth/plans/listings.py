@@ -217,10 +217,12 @@ def nearest_station(spark: SparkSession, base_dir: str) -> DataFrame:
 def price_box_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     df = listing_rows(spark, base_dir).select("type", L.price().alias("price"))
     df = df.filter(F.col("price").isNotNull() & F.col("type").isNotNull())
-    q = df.groupBy("type").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile("price", F.lit([0.25, 0.5, 0.75])).alias("_q"),
-    ).select("type", "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
+    from hearth.operators.grouped import group_quantiles_exact
+
+    quart = group_quantiles_exact(df, "type", "price", [0.25, 0.5, 0.75])
+    wide = quart.groupBy("type").pivot("k", [1, 2, 3]).agg(F.first("value"))
+    counts = df.groupBy("type").agg(F.count(F.lit(1)).alias("n"))
+    q = counts.join(wide, "type").select("type", "n", F.col("1").alias("q1"), F.col("2").alias("median"), F.col("3").alias("q3"))
     q = q.withColumn("_lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).withColumn(
         "_hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))
     )

@@ -123,7 +123,7 @@ def pca(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     cols = ["pclass", "age", "sibsp", "parch", "fare"]
     df = passengers(spark, base_dir, cols)
-    medians = df.agg(*[F.median(F.col(c).cast("double")).alias(c) for c in cols]).first()
+    medians = {c: exact_quantiles(df, c, [0.5])[0] for c in cols}
     filled = df.select(*[F.coalesce(F.col(c).cast("double"), F.lit(medians[c])).alias(c) for c in cols])
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
     cov_row = filled.agg(*[F.covar_pop(a, b).alias(f"{a}__{b}") for a, b in pairs]).first()

@@ -143,3 +143,14 @@ def test_nearest_site_grid_search_agrees_with_inline_search(spark):
     grid = {r["pid"]: (r["_sid"], round(r["_km"], 9) if r["_km"] is not None else None)
             for r in nearest_site(pts, st, "pid", broadcast_limit=10, cell_deg=0.02).collect()}
     assert inline == grid and inline[999] == (None, None)
+
+
+def test_pca_matches_numpy(spark, sf_dir):
+    cols = ["pclass", "age", "sibsp", "parch", "fare"]
+    data = np.array(duckdb.sql(f"SELECT {', '.join(cols)} FROM '{sf_dir}/passengers.parquet'").fetchall(), dtype=float)
+    for j in range(data.shape[1]):
+        col = data[:, j]
+        col[np.isnan(col)] = np.median(col[~np.isnan(col)])
+    want = np.sort(np.linalg.eigvalsh(np.cov(data, rowvar=False, bias=True)))[::-1]
+    got = [r["variance"] for r in P.pca(spark, sf_dir).orderBy("component").collect()]
+    assert np.allclose(got, want, rtol=1e-9)
