@@ -154,3 +154,102 @@ def test_pca_matches_numpy(spark, sf_dir):
     want = np.sort(np.linalg.eigvalsh(np.cov(data, rowvar=False, bias=True)))[::-1]
     got = [r["variance"] for r in P.pca(spark, sf_dir).orderBy("component").collect()]
     assert np.allclose(got, want, rtol=1e-9)
+
+
+def _betacf(a, b, x):
+    qab, qap, qam = a + b, a + 1.0, a - 1.0
+    c, d = 1.0, 1.0 - qab * x / qap
+    d = 1.0 / d
+    h = d
+    for m in range(1, 300):
+        m2 = 2 * m
+        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
+        d = 1.0 / (1.0 + aa * d)
+        c = 1.0 + aa / c
+        h *= d * c
+        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
+        d = 1.0 / (1.0 + aa * d)
+        c = 1.0 + aa / c
+        h *= d * c
+    return h
+
+
+def _two_sided_p(t, df):
+    x = df / (df + t * t)
+    a, b = df / 2.0, 0.5
+    lbeta = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
+    front = math.exp(math.log(x) * a + math.log(1 - x) * b + lbeta)
+    return front * _betacf(a, b, x) / a if x < (a + 1) / (a + b + 2) else 1 - front * _betacf(b, a, 1 - x) / b
+
+
+def test_missingness_tests_match_direct_computation(spark, sf_dir):
+    rows = duckdb.sql(f"SELECT survived, age, fare, cabin, embarked FROM '{sf_dir}/passengers.parquet' WHERE survived IS NOT NULL").fetchall()
+    got = {r["column"]: r for r in P.missingness(spark, sf_dir).collect()}
+    for i, col in enumerate(["age", "fare", "cabin", "embarked"], start=1):
+        g1 = [float(r[0]) for r in rows if r[i] is None]
+        g2 = [float(r[0]) for r in rows if r[i] is not None]
+        r = got[col]
+        assert (r["n_missing"], r["n_present"]) == (len(g1), len(g2))
+        if not g1 or not g2:
+            assert r["t"] is None
+            continue
+        m1, m2 = sum(g1) / len(g1), sum(g2) / len(g2)
+        ss = sum((v - m1) ** 2 for v in g1) + sum((v - m2) ** 2 for v in g2)
+        df = len(g1) + len(g2) - 2
+        t = (m1 - m2) / math.sqrt(ss / df * (1 / len(g1) + 1 / len(g2)))
+        assert math.isclose(r["t"], t, rel_tol=1e-9) and r["df"] == df
+        assert math.isclose(r["p_value"], _two_sided_p(t, df), rel_tol=1e-6, abs_tol=1e-12)
+
+
+def test_term_screen_matches_direct_computation(spark):
+    import os
+    import re as _re
+
+    from hearth.plans import listings as L
+
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    rows = duckdb.sql(f"SELECT DISTINCT * FROM '{base}/listings_raw.parquet'").fetchall()
+    cols = [c[0] for c in duckdb.sql(f"DESCRIBE SELECT * FROM '{base}/listings_raw.parquet'").fetchall()]
+    docs = []
+    for r in rows:
+        price_digits = _re.sub("[^0-9]", "", r[cols.index("sold_price")] or "")
+        desc = r[cols.index("description")]
+        if desc is None or not price_digits:
+            continue
+        toks = [t for t in _re.sub(r"[0-9!\"#$%&()*+,\-./:;<=>?@\[\\\]^_`{|}~\t\n]", " ", desc.lower()).split(" ") if t]
+        docs.append((float(price_digits), toks))
+    n_all = len(docs)
+    occ, with_term = {}, {}
+    for price, toks in docs:
+        for t in toks:
+            occ[t] = occ.get(t, 0) + 1
+        for t in set(toks):
+            with_term.setdefault(t, []).append(price)
+    tests = []
+    for term, count in occ.items():
+        g1 = with_term[term]
+        if count < 50 or term in ("and", "or", "of", "to") or not (50 < len(g1) < n_all):
+            continue
+        g2_n = n_all - len(g1)
+        tot = sum(p for p, _ in docs)
+        m1, m2 = sum(g1) / len(g1), (tot - sum(g1)) / g2_n
+        ss1 = sum((p - m1) ** 2 for p in g1)
+        ss2 = sum((p - m2) ** 2 for p, toks in docs if term not in toks)
+        df = n_all - 2
+        t = (m1 - m2) / math.sqrt((ss1 + ss2) / df * (1 / len(g1) + 1 / g2_n))
+        tests.append((term, count, len(g1), m1 - m2, t, _two_sided_p(t, df)))
+    tests.sort(key=lambda x: x[5])
+    m = len(tests)
+    adjusted, running = {}, 1.0
+    for rank in range(m, 0, -1):
+        term, *_, p = tests[rank - 1]
+        running = min(running, p * m / rank)
+        adjusted[term] = min(1.0, running)
+    want = {x[0]: x for x in tests if adjusted[x[0]] < 1e-8}
+    got = {r["term"]: r for r in L.term_screen(spark, base).collect()}
+    assert set(got) == set(want)
+    for term, (_, count, n_docs, diff, t, p) in want.items():
+        r = got[term]
+        assert (r["occurrences"], r["n_docs"]) == (count, n_docs)
+        assert math.isclose(r["price_diff"], diff, rel_tol=1e-9) and math.isclose(r["t"], t, rel_tol=1e-6)
+        assert math.isclose(r["p_value"], p, rel_tol=1e-4)
