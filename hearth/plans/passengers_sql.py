@@ -141,3 +141,20 @@ SELECT p.pclass, CAST(p.point AS INTEGER) AS point, p.gx AS x,
 FROM p JOIN x USING (pclass)
 GROUP BY p.pclass, p.point, p.gx, p.n, p.h
 """
+
+FIVE_NEAREST_LABELLED_VOTE = """
+WITH p AS (
+  SELECT passenger_id, survived, CAST(pclass AS DOUBLE) AS a, CASE WHEN sex = 'female' THEN 1.0 ELSE 0.0 END AS b,
+         CAST(sibsp AS DOUBLE) AS c, CAST(parch AS DOUBLE) AS d, ln(1 + fare) AS e
+  FROM passengers WHERE fare IS NOT NULL),
+q AS (SELECT * FROM p WHERE survived IS NULL),
+t AS (SELECT * FROM p WHERE survived IS NOT NULL),
+pairs AS (
+  SELECT q.passenger_id AS qid, t.passenger_id AS tid, t.survived,
+         sqrt(0.0 + (q.a - t.a) * (q.a - t.a) + (q.b - t.b) * (q.b - t.b) + (q.c - t.c) * (q.c - t.c)
+              + (q.d - t.d) * (q.d - t.d) + (q.e - t.e) * (q.e - t.e)) AS dist
+  FROM q, t),
+r AS (SELECT *, row_number() OVER (PARTITION BY qid ORDER BY dist, tid) AS rn FROM pairs)
+SELECT qid AS passenger_id, CAST(CASE WHEN sum(survived) > count(*) / 2.0 THEN 1 ELSE 0 END AS INTEGER) AS survived
+FROM r WHERE rn <= 5 GROUP BY qid
+"""
