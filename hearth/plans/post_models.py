@@ -13,6 +13,7 @@ from hearth.functions.text import tokens
 from hearth.operators.grouped import hash_split
 from hearth.plans.posts import TWO_CLASS, full_text, verdict_posts
 from hearth.session import shared_dir, stable_path
+from hearth.sources.store import replace_table
 
 
 def verdict_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -53,5 +54,5 @@ def verdict_classifier(spark: SparkSession, base_dir: str, vocab: int = 3000, se
         F.avg(-(y * F.log(p) + (1 - y) * F.log(1 - p))).alias("log_loss"),
         F.count(F.lit(1)).alias("n"),
     )
-    metrics.write.mode("overwrite").parquet(output_dir or stable_path(spark, "verdict_classifier_metrics"))
+    replace_table(metrics, output_dir or stable_path(spark, "verdict_classifier_metrics"))
     return out

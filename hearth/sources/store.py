@@ -56,15 +56,19 @@ def read_current(spark: SparkSession, root: str) -> DataFrame | None:
     return spark.read.parquet(f"{root.rstrip('/')}/{version}")
 
 
-def replace_table(df: DataFrame, root: str, version: str | None = None) -> str:
+def replace_table(df: DataFrame, root: str, partition_by: str | None = None, fmt: str = "parquet",
+                  options: dict | None = None) -> str:
     """Write `df` as a new complete version, then point the table at it atomically.
 
-    `version` may be given to make a retried step overwrite its own earlier attempt.
+    Earlier versions are left in place; nothing is deleted.
     """
     spark = df.sparkSession
     root = root.rstrip("/")
-    version = version or f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-    df.write.mode("overwrite").parquet(f"{root}/{version}")
+    version = f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    writer = df.write.mode("errorifexists").format(fmt).options(**(options or {}))
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.save(f"{root}/{version}")
     tmp = f"{root}/.{POINTER}.{uuid.uuid4().hex}"
     _write_text(spark, tmp, version)
     fs, tmp_path = _fs(spark, tmp)
@@ -79,29 +83,47 @@ def replace_table(df: DataFrame, root: str, version: str | None = None) -> str:
     return version
 
 
-def merge_into_partitions(fresh: DataFrame, root: str, partition_col: str, merge) -> None:
-    """Merge `fresh` rows into a table partitioned by `partition_col`, rewriting only the
-    partitions the new rows touch (dynamic partition overwrite).
-
-    `merge(rows)` reduces stored plus fresh rows to the rows to keep. The merged rows are
-    checkpointed before writing, so the write never reads the files it replaces. Merges
-    must be idempotent: a retried batch rewrites the same partitions with the same rows.
+def _latest_partitions(spark: SparkSession, root: str) -> dict[str, str]:
+    """Partition value -> folder of its newest version, across all merge batches."""
+    fs, p = _fs(spark, f"{root}/_batches")
+    if not fs.exists(p):
+        return {}
+    latest: dict[str, tuple[str, str]] = {}
+    for batch in sorted(str(b.getPath().getName()) for b in fs.listStatus(p) if b.isDirectory()):
+        _, bp = _fs(spark, f"{root}/_batches/{batch}")
+        for part in fs.listStatus(bp):
+            name = str(part.getPath().getName())
+            if part.isDirectory() and name.startswith("_part="):
+                latest[name[len("_part="):]] = (batch, str(part.getPath().toString()))
+    return {k: v[1] for k, v in latest.items()}
+
+
+def read_partitioned(spark: SparkSession, root: str) -> DataFrame | None:
+    paths = list(_latest_partitions(spark, root.rstrip("/")).values())
+    return spark.read.parquet(*paths) if paths else None
+
+
+def merge_into_partitions(fresh: DataFrame, root: str, partition_col: str, merge, batch_id: int) -> None:
+    """Merge `fresh` rows into a table split by `partition_col`, touching only the
+    partitions the new rows fall in.
+
+    Each merge writes the merged partitions as a new batch folder; a reader takes the
+    newest folder of every partition. Nothing is overwritten or deleted, and a retried
+    batch writes the same rows again, so `merge` (which must be idempotent) makes the
+    result unchanged.
     """
     spark = fresh.sparkSession
     root = root.rstrip("/")
     fresh = fresh.checkpoint(eager=True)
-    touched = [r[0] for r in fresh.select(partition_col).distinct().collect()]
+    touched = {str(r[0]) for r in fresh.select(partition_col).distinct().collect()}
     if not touched:
         return
-    fs, p = _fs(spark, root)
+    current = _latest_partitions(spark, root)
+    paths = [current[v] for v in touched if v in current]
     combined = fresh
-    if fs.exists(p):
-        stored = spark.read.parquet(root).filter(F.col(partition_col).isin(touched))
+    if paths:
+        stored = spark.read.parquet(*paths)
         combined = stored.unionByName(fresh.select(*stored.columns))
-    merged = merge(combined).checkpoint(eager=True)
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        merged.write.mode("overwrite").partitionBy(partition_col).parquet(root)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    merged = merge(combined).withColumn("_part", F.col(partition_col))
+    batch = f"b{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+    merged.write.mode("errorifexists").partitionBy("_part").parquet(f"{root}/_batches/{batch}")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.session import output_path
-from hearth.sources.store import merge_into_partitions
+from hearth.sources.store import merge_into_partitions, read_partitioned
 from hearth.sources.tables import SCHEMAS
 
 POST_COLUMNS = ["post_id", "forum", "created", "fetched_at", "title", "text", "tag"]
@@ -58,7 +58,7 @@ def upsert_latest(spark: SparkSession, source_dir: str, table_root: str, checkpo
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
         fresh = latest_per_post(_versioned(batch)).withColumn("bucket", F.pmod(F.xxhash64("post_id"), F.lit(buckets)))
-        merge_into_partitions(fresh, table_root, "bucket", latest_per_post)
+        merge_into_partitions(fresh, table_root, "bucket", latest_per_post, batch_id)
 
     query = (
         post_stream(spark, source_dir, glob, files_per_batch).writeStream
@@ -68,7 +68,7 @@ def upsert_latest(spark: SparkSession, source_dir: str, table_root: str, checkpo
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(table_root).select(*POST_COLUMNS)
+    return read_partitioned(spark, table_root).select(*POST_COLUMNS)
 
 
 def daily_distinct_counts(spark: SparkSession, source_dir: str, table_root: str, checkpoint: str,
@@ -99,7 +99,7 @@ def daily_distinct_counts(spark: SparkSession, source_dir: str, table_root: str,
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.select("forum", "day", F.col("count").alias("posts"), F.trunc("day", "month").alias("month"))
-        merge_into_partitions(fresh, table_root, "month", keep_latest)
+        merge_into_partitions(fresh, table_root, "month", keep_latest, batch_id)
 
     query = (
         counts.writeStream.outputMode("update")
@@ -109,7 +109,7 @@ def daily_distinct_counts(spark: SparkSession, source_dir: str, table_root: str,
         .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(table_root).select("forum", "day", "posts")
+    return read_partitioned(spark, table_root).select("forum", "day", "posts")
 
 
 def stream_upsert_job(spark: SparkSession, base_dir: str) -> DataFrame:
