@@ -14,13 +14,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Above this many distinct values per group, exact quantiles switch from the in-memory
+# percentile aggregate (a value -> count map per group) to a distributed sort.
+DISTINCT_IN_MEMORY = 200_000
+
+
 def exact_quantiles(df: DataFrame, col: str, probs: Sequence[float]) -> list[float | None]:
     """Exact linearly interpolated quantiles (position p*(n-1)) of a column, as a short list.
 
-    Computed from a distributed sort (see `group_quantiles_exact`), so no task holds the
-    column's distinct values; only the len(probs) numbers come back to the driver.
+    The distinct count is estimated first; few distinct values use Spark's exact
+    percentile aggregate, many use a distributed sort (see `group_quantiles_exact`), so
+    no task ever holds an unbounded set of values. Only len(probs) numbers reach the driver.
     """
-    one = df.select(F.lit(0).alias("_g"), F.col(col).alias("_v"))
+    one = df.select(F.lit(0).alias("_g"), F.col(col).cast("double").alias("_v"))
     got = {r["k"]: r["value"] for r in group_quantiles_exact(one, "_g", "_v", probs).collect()}
     return [got.get(i + 1) for i in range(len(probs))]
 
@@ -150,13 +156,21 @@ def running_sum(df: DataFrame, partition_cols: Sequence[str], order_cols: Sequen
     return out.withColumn(out_col, F.col("_off") + F.col("_local")).drop("_pid", "_local", "_off")
 
 
-def group_quantiles_exact(df: DataFrame, group: str, value: str, probs: Sequence[float]) -> DataFrame:
-    """Exact interpolated quantiles (position p*(n-1)) per group, without holding a group in memory.
+def group_quantiles_exact(df: DataFrame, group: str, value: str, probs: Sequence[float],
+                          distinct_in_memory: int = DISTINCT_IN_MEMORY) -> DataFrame:
+    """Exact interpolated quantiles (position p*(n-1)) per group, without holding a large group in memory.
 
-    Values are ranked with a distributed sort; only the two order statistics around each
-    requested position are picked out by a join on (group, rank).
+    When every group has few distinct values (estimated first), Spark's exact percentile
+    aggregate is used. Otherwise values are ranked with a distributed sort and only the
+    two order statistics around each requested position are picked out by a join on
+    (group, rank).
     """
     vals = df.filter(F.col(value).isNotNull()).select(group, F.col(value).cast("double").alias("_v"))
+    widest = vals.groupBy(group).agg(F.approx_count_distinct("_v").alias("_d")).agg(F.max("_d")).first()[0]
+    if widest is not None and widest <= distinct_in_memory:
+        q = vals.groupBy(group).agg(F.percentile("_v", F.lit([float(p) for p in probs])).alias("_q"))
+        return q.select(group, F.posexplode("_q").alias("_i", "value")).select(
+            group, (F.col("_i") + 1).cast("int").alias("k"), "value")
     ranked = global_rank(vals, [F.col("_v")], "_rank", partition_cols=[group])
     counts = vals.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
     spark = df.sparkSession

@@ -253,3 +253,16 @@ def test_term_screen_matches_direct_computation(spark):
         assert (r["occurrences"], r["n_docs"]) == (count, n_docs)
         assert math.isclose(r["price_diff"], diff, rel_tol=1e-9) and math.isclose(r["t"], t, rel_tol=1e-6)
         assert math.isclose(r["p_value"], p, rel_tol=1e-4)
+
+
+def test_group_quantiles_sort_path_matches_in_memory_path(spark):
+    from hearth.operators.grouped import group_quantiles_exact
+
+    rng = random.Random(9)
+    rows = [(g, float(rng.randint(0, 50))) for g in ("a", "b") for _ in range(137)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    probs = [0.1, 0.25, 0.5, 0.9, 1.0]
+    mem = sorted((r["g"], r["k"], r["value"]) for r in group_quantiles_exact(df, "g", "v", probs).collect())
+    srt = sorted((r["g"], r["k"], r["value"]) for r in group_quantiles_exact(df, "g", "v", probs, distinct_in_memory=0).collect())
+    assert [(g, k) for g, k, _ in mem] == [(g, k) for g, k, _ in srt]
+    assert all(math.isclose(a[2], b[2], rel_tol=1e-12) for a, b in zip(mem, srt))
