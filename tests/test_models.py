@@ -44,3 +44,30 @@ def test_verdict_classifier_beats_majority():
     counts = [r["count"] for r in train.groupBy("label_text").count().collect()]
     assert acc > max(counts) / sum(counts)
     assert out.filter((F.col("prob_wrong") < 0) | (F.col("prob_wrong") > 1)).count() == 0
+
+
+def test_boosted_stumps_cross_validated_accuracy(spark, sf_dir):
+    from hearth.ml.selection import fold_frames, preprocessing, release
+
+    df = M._labelled(spark, sf_dir)
+    frames = fold_frames(df, preprocessing(M.NUMERIC, M.CATEGORICAL, scale=False), "fold", range(5))
+    correct = total = 0
+    for _, train, test in frames:
+        ensemble = M.adaboost_fit(train.select("passenger_id", "features", "label"), rounds=10)
+        pred = M.adaboost_predict(ensemble, test.select("passenger_id", "features", "label"))
+        row = pred.agg(F.sum((F.col("prediction") == F.col("label")).cast("int")).alias("c"), F.count("*").alias("n")).first()
+        correct, total = correct + row["c"], total + row["n"]
+    release(frames)
+    assert correct / total > _majority(sf_dir)
+
+
+def test_relational_jobs_stay_on_the_jvm(spark, sf_dir):
+    """No Python evaluation in the plans of the relational jobs."""
+    from hearth.plans import listings, passengers, posts, utilities
+
+    jobs = [passengers.ticket_groups, passengers.title_age, passengers.fare_density, listings.typed_fields,
+            listings.context_flags, listings.nearest_station, listings.keyword_context, posts.sequences,
+            posts.vocabulary, utilities.free_time_slots, utilities.meeting_slots, utilities.series_weighted_slices]
+    for job in jobs:
+        plan = job(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+        assert not any(k in plan for k in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas")), job.__name__
