@@ -266,3 +266,40 @@ def test_group_quantiles_sort_path_matches_in_memory_path(spark):
     srt = sorted((r["g"], r["k"], r["value"]) for r in group_quantiles_exact(df, "g", "v", probs, distinct_in_memory=0).collect())
     assert [(g, k) for g, k, _ in mem] == [(g, k) for g, k, _ in srt]
     assert all(math.isclose(a[2], b[2], rel_tol=1e-12) for a, b in zip(mem, srt))
+
+
+def test_small_text_and_field_cases(spark):
+    from hearth.functions.text import keyword_context, letter_count, pad_tail
+    from hearth.operators.listings import area_stats_typed, typed_fields
+
+    df = spark.createDataFrame([([1, 2], "abcdefghij", "Abba 1!")], "ids array<int>, t string, s string")
+    row = df.select(
+        pad_tail(F.col("ids"), 3).alias("short"),
+        pad_tail(F.array(*[F.lit(i) for i in (1, 2, 3, 4)]), 3).alias("long"),
+        keyword_context(F.col("t"), ["E"], 2, 1).alias("ctx"),
+        letter_count(F.col("s"), "a").alias("a"),
+        letter_count(F.col("s"), "b").alias("b"),
+    ).first()
+    assert row["short"] == [1, 2, 0] and row["long"] == [2, 3, 4]
+    assert row["ctx"] == "" and row["a"] == 2 and row["b"] == 2
+    lowered = df.select(keyword_context(F.col("t"), ["e"], 2, 1).alias("ctx")).first()["ctx"]
+    assert lowered == "cdefg"
+    names = ["mls_num", "beds", "baths", "parking", "garage_spaces", "sqft_range", "age", "sqft_calc", "n_rooms"]
+    beds = spark.createDataFrame([("x", "3+1", "2", "no", "1.0", "1100–1500 sq. ft.", "New years", 0, 5),
+                                  ("y", "4", None, "2", None, "N/A sq. ft.", "6-15 years", 900, 0)],
+                                 ", ".join(f"{n} {'int' if n in ('sqft_calc', 'n_rooms') else 'string'}" for n in names))
+    got = {r["mls_num"]: r for r in typed_fields(beds).collect()}
+    assert (got["x"]["beds_n"], got["x"]["beds_other"], got["x"]["beds_total"]) == (3, 1, 4)
+    assert (got["y"]["beds_n"], got["y"]["beds_other"], got["y"]["beds_total"]) == (4, 0, 4)
+    assert got["x"]["parking_n"] == 0 and got["x"]["garage_spaces_n"] == 1 and got["y"]["garage_spaces_n"] == 0
+    assert got["x"]["sqft_band"] == 1300.0 and got["y"]["sqft_band"] is None
+    assert got["x"]["age_years"] == 1.0 and got["x"]["sqft_calc_n"] is None and got["y"]["n_rooms_n"] is None
+    cols = ["mls_num", "sold_date", "median_age", "median_income", "owner_renter_divide", "pop_density",
+            "total_owners", "hh_size", "college_educated", "total_renters", "total_pop"]
+    stats = spark.createDataFrame([("x", "SOLD Mar 05, 2020", "35", "$84,512", "62% / 38%", "6,002", "1", "2.5", "45%", "2", "3"),
+                                   ("y", "junk", "x", "", None, None, None, None, None, None, None)],
+                                  ", ".join(f"{c} string" for c in cols))
+    s = {r["mls_num"]: r for r in area_stats_typed(stats).collect()}
+    assert str(s["x"]["sold_date"]) == "2020-03-05" and s["x"]["median_income"] == 84512.0
+    assert (s["x"]["owner_pct"], s["x"]["renter_pct"]) == (0.62, 0.38)
+    assert s["y"]["sold_date"] is None and s["y"]["median_income"] is None and s["y"]["owner_pct"] is None
