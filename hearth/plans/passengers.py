@@ -194,3 +194,13 @@ def fare_age_power_transform(spark: SparkSession, base_dir: str) -> DataFrame:
         m, s = transform_stats(df, c, lam, "yeo-johnson") if n else (None, None)
         rows.append((c, lam if n else None, n, m, s))
     return spark.createDataFrame(rows, "column string, lambda double, n bigint, mean_y double, std_y double")
+
+
+def survival_by_title_and_fare_bin(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Survival rate with a 95% interval by title and quintile of the per-holder fare
+    (a shared ticket's first fare split over its holders)."""
+    df = passengers(spark, base_dir, ["passenger_id", "survived", "name", "age", "ticket", "fare", "parch"])
+    df = P.title_age(P.ticket_groups(df))
+    df = quantile_bins(df, "fare_share", 5, "fare_bin")
+    labelled = df.filter(F.col("survived").isNotNull() & F.col("fare_bin").isNotNull())
+    return rate_with_interval(labelled, "survived", ["title", "fare_bin"])

@@ -158,3 +158,21 @@ r AS (SELECT *, row_number() OVER (PARTITION BY qid ORDER BY dist, tid) AS rn FR
 SELECT qid AS passenger_id, CAST(CASE WHEN sum(survived) > count(*) / 2.0 THEN 1 ELSE 0 END AS INTEGER) AS survived
 FROM r WHERE rn <= 5 GROUP BY qid
 """
+
+SURVIVAL_BY_TITLE_AND_SHARED_FARE_BIN = f"""
+WITH g AS (SELECT ticket, count(*) AS n, arg_min_null(fare, passenger_id) AS first_fare FROM passengers GROUP BY ticket),
+s AS (SELECT p.*, CASE WHEN g.n >= 2 THEN g.first_fare / g.n ELSE p.fare END AS fare_share FROM passengers p JOIN g USING (ticket)),
+t AS (SELECT *, CASE WHEN contains(name, ', ') THEN nullif(regexp_extract(regexp_extract(name, '.*, (.*)$', 1), '^(\\w+\\.)', 1), '') END AS raw FROM s),
+r AS (SELECT *, CASE
+      WHEN raw IN ('Jonkheer.', 'Sir.', 'Mme.', 'Don.', 'Dona.', 'Lady.', 'Mlle.', 'Ms.') THEN 'Other'
+      WHEN raw IN ('Capt.', 'Major.', 'Col.') THEN 'Military'
+      WHEN raw IS NULL THEN 'Other' ELSE raw END AS title FROM t),
+e AS (SELECT quantile_cont(fare_share, [0.2, 0.4, 0.6, 0.8]) AS q FROM r),
+b AS (SELECT r.*, (CASE WHEN fare_share > q[1] THEN 1 ELSE 0 END) + (CASE WHEN fare_share > q[2] THEN 1 ELSE 0 END)
+               + (CASE WHEN fare_share > q[3] THEN 1 ELSE 0 END) + (CASE WHEN fare_share > q[4] THEN 1 ELSE 0 END) AS fare_bin
+      FROM r, e WHERE fare_share IS NOT NULL)
+SELECT title, CAST(fare_bin AS INTEGER) AS fare_bin, count(*) AS n, avg(survived) AS rate,
+       avg(survived) - 1.96 * stddev_samp(survived) / sqrt(count(*)) AS lower,
+       avg(survived) + 1.96 * stddev_samp(survived) / sqrt(count(*)) AS upper
+FROM b WHERE survived IS NOT NULL GROUP BY title, fare_bin
+"""

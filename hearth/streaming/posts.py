@@ -81,13 +81,10 @@ def daily_distinct_counts(spark: SparkSession, source_dir: str, table_root: str,
     a second state store. Updated counts are merged into the stored table after every
     micro-batch.
     """
-    if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) or "HDFSBacked" in spark.conf.get(
-        "spark.sql.streaming.stateStore.providerClass", ""
-    ):
-        spark.conf.set(
-            "spark.sql.streaming.stateStore.providerClass",
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-        )
+    key = "spark.sql.streaming.stateStore.providerClass"
+    if "HDFSBackedStateStoreProvider" in (spark.conf.get(key, "") or ""):
+        # The in-memory default would hold every seen post id on the heap.
+        spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     stream = post_stream(spark, source_dir, glob, files_per_batch).select(
         "forum", "post_id", F.to_date(F.timestamp_seconds("created_utc")).alias("day")
     )
