@@ -71,3 +71,14 @@ def test_relational_jobs_stay_on_the_jvm(spark, sf_dir):
     for job in jobs:
         plan = job(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
         assert not any(k in plan for k in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas")), job.__name__
+
+
+def test_scans_read_only_needed_columns(spark, sf_dir):
+    """Column pruning and filter pushdown reach the Parquet scan."""
+    from hearth.plans import passengers, posts
+
+    plan = passengers.survival_rates(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<survived:int,pclass:int,sex:string>" in plan
+    assert "IsNotNull(survived)" in plan
+    plan = posts.letter_counts(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<selftext:string>" in plan
