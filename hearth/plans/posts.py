@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearth.functions.columns import utc_date
+
 from hearth.functions.text import pad_tail, strip_ws, tokens
 from hearth.operators.grouped import global_rank
 from hearth.session import shared_dir, stable_path
@@ -200,7 +202,7 @@ def monthly_distinct_approx(spark: SparkSession, base_dir: str, rsd: float = 0.0
     """HyperLogLog++ estimate of distinct posts per forum and UTC month; partial sketches
     merge map-side, so a forum with a third of all posts costs one small sketch per task."""
     df = load(spark, base_dir, "posts", ["forum", "created_utc", "post_id"])
-    month = F.trunc(F.to_date(F.timestamp_seconds("created_utc")), "month")
+    month = F.trunc(utc_date("created_utc"), "month")
     return df.groupBy("forum", month.alias("month")).agg(
         F.approx_count_distinct("post_id", rsd).cast("bigint").alias("approx_posts")
     )

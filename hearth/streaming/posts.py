@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hearth.functions.columns import utc_date
+
 from hearth.session import output_path
 from hearth.sources.store import merge_into_partitions, read_partitioned
 from hearth.sources.tables import SCHEMAS
@@ -86,7 +88,7 @@ def daily_distinct_counts(spark: SparkSession, source_dir: str, table_root: str,
         # The in-memory default would hold every seen post id on the heap.
         spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
     stream = post_stream(spark, source_dir, glob, files_per_batch).select(
-        "forum", "post_id", F.to_date(F.timestamp_seconds("created_utc")).alias("day")
+        "forum", "post_id", utc_date("created_utc").alias("day")
     )
     counts = stream.dropDuplicates(["forum", "day", "post_id"]).groupBy("forum", "day").count()
 

@@ -31,3 +31,16 @@ def test_ingest_replaces_stored_table(spark, sf_dir, tmp_path):
     again = jobs.ingest(spark, sf_dir, root)
     assert_same(again, duck(sf_dir), sql.NORMALISED_DISTINCT_POSTS)
     assert first.count() == again.count()
+
+
+def test_monthly_distinct_estimates_within_tolerance(spark, sf_dir):
+    exact = {
+        (f, m): n for f, m, n in duck(sf_dir).execute(
+            "SELECT forum, CAST(date_trunc('month', make_timestamp(CAST(created_utc * 1000000 AS BIGINT))) AS DATE), "
+            "count(DISTINCT post_id) FROM posts GROUP BY 1, 2").fetchall()
+    }
+    got = {(r["forum"], r["month"]): r["approx_posts"] for r in jobs.monthly_distinct_approx(spark, sf_dir).collect()}
+    assert set(got) == set(exact)
+    for key, n in exact.items():
+        tolerance = 2 if n <= 100 else 0.15 * n
+        assert abs(got[key] - n) <= tolerance, (key, n, got[key])
