@@ -82,3 +82,13 @@ def test_scans_read_only_needed_columns(spark, sf_dir):
     assert "IsNotNull(survived)" in plan
     plan = posts.letter_counts(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<selftext:string>" in plan
+
+
+def test_price_residuals_below_price_spread(spark, sf_dir):
+    from hearth.plans import listing_models
+
+    oof = listing_models.price_oof_residuals(spark, sf_dir)
+    mean = oof.agg(F.avg("price")).first()[0]
+    row = oof.agg(F.avg(F.abs("residual")).alias("mar"), F.avg(F.abs(F.col("price") - F.lit(mean))).alias("mad")).first()
+    assert oof.select("mls_num").distinct().count() == oof.count()
+    assert row["mar"] < row["mad"]
