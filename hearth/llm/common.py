@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,3 +39,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = output_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """use(value), with the value worked out once: inside a lambda an expression would be repeated per element."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def shingle_hashes(words: Column, size: int) -> Column:
+    """Hash of every run of `size` words; fewer words make one run, none make none."""
+
+    def runs(hashes: Column) -> Column:
+        last = F.greatest(F.size(hashes) - size, F.lit(0))
+        run = F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(*[F.get(hashes, i + j) for j in range(size)]))
+        return F.when(F.size(hashes) > 0, run).otherwise(F.array().cast("array<long>"))
+
+    return let(F.transform(words, lambda w: F.xxhash64(w)), runs)

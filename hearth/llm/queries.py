@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.llm.common import table
+from hearth.llm.decontamination import find_passages
 from hearth.llm.lines import drop_shared_lines
 from hearth.llm.packing import pack_tokens
 from hearth.llm.quality import fit_quality, score_quality
@@ -16,6 +17,7 @@ from hearth.llm.sharding import assign_shards
 from hearth.llm.simhash import near_duplicates
 from hearth.llm.tokens import default_tokenizer
 from hearth.llm.urls import UrlRule, judge_urls
+from hearth.llm.winnowing import fingerprint_documents, fingerprint_text
 from hearth.session import output_path
 
 URL_RULES = [
@@ -82,3 +84,17 @@ def shards(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item, its place and its similarity."""
+    return find_passages(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Winnowed fingerprint of every document and of its edited text, with likenesses."""
+    return fingerprint_documents(table(spark, folder, "documents")).select(
+        "doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+        fingerprint_text(F.col("selected")).alias("fingerprint"),
+        fingerprint_text(F.col("edited_selected")).alias("edited_fingerprint"), "near_edited", "near_next",
+    )
