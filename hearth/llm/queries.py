@@ -12,6 +12,7 @@ from hearth.llm.decontamination import find_passages
 from hearth.llm.lines import drop_shared_lines
 from hearth.llm.packing import pack_tokens
 from hearth.llm.quality import fit_quality, score_quality
+from hearth.llm.repeats import drop_repeats
 from hearth.llm.rollups import TokenRollup, count_tokens
 from hearth.llm.sharding import assign_shards
 from hearth.llm.simhash import near_duplicates
@@ -98,3 +99,10 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
         fingerprint_text(F.col("selected")).alias("fingerprint"),
         fingerprint_text(F.col("edited_selected")).alias("edited_fingerprint"), "near_edited", "near_next",
     )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes removed from every document since 400 bytes around them recur, with a digest of the rest."""
+    return drop_repeats(table(spark, folder, "documents"), length=400).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
