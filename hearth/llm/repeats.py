@@ -27,8 +27,9 @@ ODD = 0x9E3779B97F4A7C15
 @lru_cache(maxsize=1)
 def _powers(count: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd number and of its inverse, modulo 2^64."""
-    raise_to = lambda base: np.cumprod(np.concatenate([[1], np.full(count - 1, base, np.uint64)]).astype(np.uint64))
-    return raise_to(ODD), raise_to(pow(ODD, -1, 1 << 64))
+    up, down = np.full(count, ODD, np.uint64), np.full(count, pow(ODD, -1, 1 << 64), np.uint64)
+    up[0] = down[0] = 1
+    return np.cumprod(up), np.cumprod(down)
 
 
 def anchors(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -42,7 +43,8 @@ def anchors(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
     up, down = _powers(BLOCK + length)
     for begin in range(0, len(text) - length + 1, BLOCK):
         part = np.frombuffer(text, np.uint8, min(BLOCK + length - 1, len(text) - begin), begin)
-        sums = np.concatenate([[0], np.cumsum((part.astype(np.uint64) + np.uint64(1)) * up[:len(part)])]).astype(np.uint64)
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum((part.astype(np.uint64) + np.uint64(1)) * up[:len(part)], out=sums[1:])
         count = len(part) - half + 1
         grams = (sums[half:] - sums[:count]) * down[:count]
         grams = (grams ^ (grams >> np.uint64(32))) * np.uint64(ODD)

@@ -50,3 +50,8 @@ def test_anchors_cover_every_window_across_blocks(monkeypatch):
     starts = [s for a, b in zip(first, last) for s in range(a, b + 1)]
     assert starts == list(range(981)) and all(a <= p <= a + 10 for p, a in zip(at, last))
     repeats._powers.cache_clear()
+
+
+def test_anchors_are_sparse():
+    text = bytes(random.Random(3).choices(b"abcdefgh ", k=50_000))
+    assert len(anchors(text, 400)[0]) < 1.2 * 2 * 50_000 / 202
