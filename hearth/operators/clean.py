@@ -1,8 +1,9 @@
-"""General cleaning operators: binning, provenance stamps, key splits, cell patches,
-output naming and the choice of a simple model setting within a score tolerance."""
+"""General cleaning operators: binning, provenance stamps, key splits, cell patches
+and the choice of a simple model setting within a score tolerance."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -10,12 +11,12 @@ from pyspark.sql import functions as F
 
 
 def cut(df: DataFrame, col: str, width: float, out_col: str) -> DataFrame:
-    """Right-closed bins (0, w], (w, 2w], ... up to int(max + 1); 0, negatives and values
-    past the last edge get null. The maximum is one aggregate."""
+    """Right-closed bins (0, w], (w, 2w], ... with edges at multiples of w below int(max + 1);
+    0, negatives and values past the last edge get null. The maximum is one aggregate."""
     top = df.agg(F.max(col)).first()[0]
     if top is None:
         return df.withColumn(out_col, F.lit(None).cast("int"))
-    last_edge = int(top + 1)
+    last_edge = (math.ceil(int(top + 1) / width) - 1) * width
     c = F.col(col)
     b = F.ceil(c / F.lit(width)).cast("int")
     return df.withColumn(out_col, F.when((c > 0) & (c <= F.lit(last_edge)), b))
@@ -46,16 +47,6 @@ def apply_patches(df: DataFrame, patches: DataFrame, key: str, columns: Sequence
     }).drop(*[f"{c}__patch" for c in columns], *[f"{c}__set" for c in columns])
 
 
-def output_name(col: str, drop_words: Sequence[str] = ("Report",), limit: int = 31) -> Column:
-    """A clean name for one output of a table set: words capitalised, given words and
-    punctuation removed, cut to `limit` characters."""
-    name = F.initcap(F.col(col))
-    for w in drop_words:
-        name = F.regexp_replace(name, f"(?i)\\b{w}\\b", "")
-    name = F.trim(F.regexp_replace(F.regexp_replace(name, "[^A-Za-z0-9 ]", ""), "\\s+", " "))
-    return F.substring(name, 1, limit)
-
-
 def select_within_std(results: DataFrame, score: str, std: str, simplicity: Sequence[Column], n_std: float = 0.5,
                       higher_is_better: bool = True) -> DataFrame:
     """The simplest setting whose score is within n standard deviations of the best."""

@@ -139,6 +139,7 @@ def context_flags(df: DataFrame, col: str = "description") -> DataFrame:
 def text_area(df: DataFrame, col: str = "description") -> DataFrame:
     """Sum of floor areas written in the text; null when none is found."""
     runs = F.regexp_extract_all(F.lower(F.col(col)), F.lit(TEXT_AREA), 1)
+    runs = F.filter(runs, lambda r: r.rlike("[0-9]"))
     values = F.transform(runs, lambda r: F.replace(r, F.lit(",")).try_cast("double"))
     total = F.aggregate(values, F.lit(0.0), lambda acc, v: acc + F.coalesce(v, F.lit(0.0)))
     return df.withColumn("text_sqft", F.when(F.size(runs) > 0, total))

@@ -137,12 +137,12 @@ def pca(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "component int, variance double, ratio double")
 
 
-def fare_density(spark: SparkSession, base_dir: str, points: int = 1000, reach: float = 10.0) -> DataFrame:
+def fare_density(spark: SparkSession, base_dir: str, points: int = 1000, reach: float = 39.0) -> DataFrame:
     """Gaussian KDE of log fare per class on a fixed grid.
 
     Fares are first counted per distinct (class, log fare), then each distinct value
-    contributes only to the grid points within `reach` bandwidths of it (the kernel
-    beyond 10 bandwidths is below 1e-22 of its peak), so work grows with the data,
+    contributes only to the grid points within `reach` bandwidths of it (beyond 39
+    bandwidths the kernel is exactly 0 in double precision), so work grows with the data,
     not with data times grid.
     """
     df = passengers(spark, base_dir, ["pclass", "fare"]).filter(F.col("fare") > 0)

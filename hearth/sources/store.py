@@ -91,6 +91,9 @@ def _latest_partitions(spark: SparkSession, root: str) -> dict[str, str]:
     latest: dict[str, tuple[str, str]] = {}
     for batch in sorted(str(b.getPath().getName()) for b in fs.listStatus(p) if b.isDirectory()):
         _, bp = _fs(spark, f"{root}/_batches/{batch}")
+        _, done = _fs(spark, f"{root}/_batches/{batch}/_SUCCESS")
+        if not fs.exists(done):  # its writer was cut off; the retry writes the batch anew
+            continue
         for part in fs.listStatus(bp):
             name = str(part.getPath().getName())
             if part.isDirectory() and name.startswith("_part="):
