@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import hearth.llm.winnowing as winnowing
-from hearth.llm.winnowing import fingerprint_documents, winnow
+from hearth.llm.winnowing import fingerprint_documents, selected, winnow_keys
 
 
 def test_selection_follows_the_window_rule(spark):
@@ -14,7 +14,9 @@ def test_selection_follows_the_window_rule(spark):
     texts += [" ".join(rng.choices("abcdef", k=rng.randint(1, 60))) for _ in range(30)]
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id long, text string")
     # every gram's own hash, from windows of one, gives the reference its values
-    rows = docs.select("id", winnow(F.col("text"), 5, 1).alias("all"), winnow(F.col("text"), 5, 6).alias("kept")).collect()
+    rows = docs.select(
+        "id", selected(winnow_keys(F.col("text"), 5, 1)).alias("all"), selected(winnow_keys(F.col("text"), 5, 6)).alias("kept")
+    ).collect()
     for r in rows:
         hashes = [s["hash"] for s in r["all"]]
         words = re.findall(r"[^ \t\n\x0b\x0c\r]{1,8}", texts[r.id] or "")
