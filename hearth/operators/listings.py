@@ -53,9 +53,23 @@ KEYWORD_FLAGS = [
     ("room_games", "room_names", "games"),
 ]
 
+# Amenity flags, also by substring: (feature, source column, text).
+AMENITY_FLAGS = [
+    ("room_exercise", "room_names", "exercise"),
+    ("room_mud", "room_names", "mudroom"),
+    ("room_breakfast", "room_names", "breakfast"),
+    ("basement_full", "basement_details", "full"),
+    ("basement_crawl", "basement_details", "crawl space"),
+    ("basement_wu", "basement_details", "walk-up"),
+    ("exterior_alum", "exterior_type", "alum"),
+    ("exterior_wood", "exterior_type", "wood"),
+    ("exterior_metal", "exterior_type", "metal"),
+]
+
 # Context flags on lower-cased descriptions (Java regex with look-around guards).
 POOL = "pool(?! table|-size| size|s)"
-POOL_VETO = "(close|walk|steps|near|drive|mins|minute|seconds)[^.!]+pool"
+NEARBY = "(close|walk|steps|near|drive|mins|minute|seconds)[^.!]+"
+POOL_VETO = NEARBY + "pool"
 LOT_VALUE = "(builder|blder)(?!'s)|buildable|build your|sold as is"
 RENTAL = (
     "rented|(?<!ac-)(?<!a/c-)(?<!ac )(?<!a/c )(?<!a\\.c )(?<!a-c )(?<!opport)(?<!comm)(?<!wall)"
@@ -136,6 +150,13 @@ def context_flags(df: DataFrame, col: str = "description") -> DataFrame:
     })
 
 
+def amenities(description: str = "description") -> dict[str, Column]:
+    """0/1 flags of amenities by feature name; a theatre counts unless it's said to be nearby."""
+    text = F.lower(F.col(description))
+    found = {name: flag(F.lower(F.col(src)).contains(word)) for name, src, word in AMENITY_FLAGS}
+    return found | {"room_theatre": flag(text.contains("theatre") & ~text.rlike(NEARBY + "theatre"))}
+
+
 def text_area(df: DataFrame, col: str = "description") -> DataFrame:
     """Sum of floor areas written in the text; null when none is found."""
     runs = F.regexp_extract_all(F.lower(F.col(col)), F.lit(TEXT_AREA), 1)

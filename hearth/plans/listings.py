@@ -83,37 +83,42 @@ def lot_dimensions(spark: SparkSession, base_dir: str) -> DataFrame:
     return df.select(*KEYS, "lot_front", "lot_depth", "lot_area", "unit")
 
 
-def outlier_nulls(spark: SparkSession, base_dir: str, k: float = 3.0) -> DataFrame:
-    """Implausible taxes (<= 100 or >= 100,000) and room-area totals above mean + k * mean
-    absolute deviation become null; rows stay."""
-    df = listing_rows(spark, base_dir).select(*KEYS, "taxes", "sqft_calc")
+def null_outliers(df: DataFrame, k: float = 3.0) -> DataFrame:
+    """Add taxes_value and sqft_calc_clean: implausible taxes (<= 100 or >= 100,000) and room-area
+    totals above mean + k * mean absolute deviation are null; rows stay."""
     taxes = digits_to_double("taxes")
-    df = df.withColumns({
-        "taxes_value": F.when((taxes > 100) & (taxes < 100000), taxes),
-        "_sq": F.nullif(F.col("sqft_calc"), F.lit(0)).cast("double"),
-    })
-    m = df.agg(F.avg("_sq")).first()[0]
+    area = F.nullif(F.col("sqft_calc"), F.lit(0)).cast("double")
+    df = df.withColumn("taxes_value", F.when((taxes > 100) & (taxes < 100000), taxes))
+    m = df.agg(F.avg(area)).first()[0]
     if m is None:
-        return df.select(*KEYS, "taxes_value", F.col("_sq").alias("sqft_calc_clean"))
-    a = df.agg(F.avg(F.abs(F.col("_sq") - F.lit(m)))).first()[0]
-    bound = m + k * a
-    return df.select(*KEYS, "taxes_value", F.when(F.col("_sq") <= F.lit(bound), F.col("_sq")).alias("sqft_calc_clean"))
-
-
-def sale_timing(spark: SparkSession, base_dir: str, reference_date: str = REFERENCE_DATE, lag_days: int = 91) -> DataFrame:
-    df = listing_rows(spark, base_dir).select(*KEYS)
-    sold = load(spark, base_dir, "area_stats", ["mls_num", "sold_date"]).select(
-        "mls_num", L.parse_sold_date("sold_date").alias("_sold")
-    ).groupBy("mls_num").agg(F.min("_sold").alias("_sold"))
-    out = df.join(sold, "mls_num", "left")
-    scraped = F.try_to_date(F.col("date_scraped"), "yyyy-MM-dd")
-    sold_date = F.coalesce(F.col("_sold"), F.date_sub(scraped, lag_days))
-    return out.select(
-        *KEYS,
-        sold_date.alias("sold_date"),
-        F.when(F.col("_sold").isNull(), 1).otherwise(0).cast("int").alias("imputed"),
-        F.datediff(sold_date, F.to_date(F.lit(reference_date))).cast("int").alias("days_since"),
+        return df.withColumn("sqft_calc_clean", area)
+    a = df.agg(F.avg(F.abs(area - F.lit(m)))).first()[0]
+    return df.withColumn("sqft_calc_clean", F.when(area <= F.lit(m + k * a), area))
+
+
+def outlier_nulls(spark: SparkSession, base_dir: str) -> DataFrame:
+    df = listing_rows(spark, base_dir).select(*KEYS, "taxes", "sqft_calc")
+    return null_outliers(df).select(*KEYS, "taxes_value", "sqft_calc_clean")
+
+
+def with_sale_date(df: DataFrame, stats: DataFrame, lag_days: int = 91) -> DataFrame:
+    """Add sold_date, the earliest that the neighbourhood statistics of the listing state, or
+    else `lag_days` before the scrape, and imputed, 1 in the second case."""
+    sold = stats.select("mls_num", L.parse_sold_date("sold_date").alias("_sold")).groupBy("mls_num").agg(
+        F.min("_sold").alias("_sold")
     )
+    scraped = F.try_to_date(F.col("date_scraped"), "yyyy-MM-dd")
+    return df.join(sold, "mls_num", "left").withColumns({
+        "sold_date": F.coalesce(F.col("_sold"), F.date_sub(scraped, lag_days)),
+        "imputed": F.col("_sold").isNull().cast("int"),
+    }).drop("_sold")
+
+
+def sale_timing(spark: SparkSession, base_dir: str, reference_date: str = REFERENCE_DATE) -> DataFrame:
+    stats = load(spark, base_dir, "area_stats", ["mls_num", "sold_date"])
+    df = with_sale_date(listing_rows(spark, base_dir).select(*KEYS), stats)
+    days = F.datediff("sold_date", F.to_date(F.lit(reference_date))).cast("int")
+    return df.select(*KEYS, "sold_date", "imputed", days.alias("days_since"))
 
 
 def keyword_flags(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -130,10 +135,10 @@ def text_area(spark: SparkSession, base_dir: str) -> DataFrame:
     return df.select(*KEYS, "text_sqft", "sqft_band", F.coalesce("text_sqft", "sqft_band").alias("sqft_merged"))
 
 
-def floor_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct floors with rooms (a missing list takes the median, zeros included; a
-    half level adds 0.25) and a room count adjusted for beds, baths and basement."""
-    df = L.typed_fields(listing_rows(spark, base_dir))
+def count_floors(df: DataFrame) -> DataFrame:
+    """Add n_floors, distinct floors with rooms (a missing list takes the median, zeros
+    included; a half level adds 0.25), other_rooms, and adjusted_rooms, a room count
+    adjusted for beds, baths and basement. Needs the typed fields."""
     df = df.withColumns({
         "_floors": L.floor_names_count("room_floors"),
         "other_rooms": (F.col("n_rooms_n") - L.bed_bath_count("room_names")).cast("int"),
@@ -149,7 +154,12 @@ def floor_counts(spark: SparkSession, base_dir: str) -> DataFrame:
         F.coalesce(F.col("other_rooms").cast("double"), F.lit(stats["other_median"]))
         + F.col("beds_total") + F.col("baths_n") + F.col("_bsmt")
     )
-    return df.select(*KEYS, n_floors.alias("n_floors"), "other_rooms", adjusted.cast("double").alias("adjusted_rooms"))
+    return df.withColumns({"n_floors": n_floors, "adjusted_rooms": adjusted.cast("double")}).drop("_floors", "_bsmt")
+
+
+def floor_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    df = count_floors(L.typed_fields(listing_rows(spark, base_dir)))
+    return df.select(*KEYS, "n_floors", "other_rooms", "adjusted_rooms")
 
 
 def room_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -265,7 +275,7 @@ SCREEN_STOPWORDS = ["and", "or", "of", "to"]
 CONTEXT_KEYS = ["pool", "theatre", "rented"]
 
 
-def _description_tokens(col: str = "description"):
+def description_tokens(col: str = "description"):
     from hearth.functions.text import FILTER_CLASS_WITH_DIGITS, tokens
 
     return tokens(F.col(col), FILTER_CLASS_WITH_DIGITS)
@@ -279,7 +289,7 @@ def term_screen(spark: SparkSession, base_dir: str, min_count: int = 50, cutoff:
 
     rows = listing_rows(spark, base_dir).select(L.price().alias("price"), "description")
     rows = rows.filter(F.col("price").isNotNull() & F.col("description").isNotNull())
-    rows = rows.select("price", _description_tokens().alias("toks"))
+    rows = rows.select("price", description_tokens().alias("toks"))
     totals = rows.agg(F.count(F.lit(1)).alias("n"), F.avg("price").alias("m")).first()
     n_all, mean_all = totals["n"], totals["m"]
     if not n_all:
@@ -309,7 +319,7 @@ def term_flags(spark: SparkSession, base_dir: str, max_terms: int = 2500) -> Dat
     terms = [r["term"] for r in term_screen(spark, base_dir).select("term").orderBy("term").limit(max_terms + 1).collect()]
     if len(terms) > max_terms:
         raise ValueError(f"more than {max_terms} screened terms; raise max_terms")
-    rows = listing_rows(spark, base_dir).select(*KEYS, _description_tokens().alias("toks"))
+    rows = listing_rows(spark, base_dir).select(*KEYS, description_tokens().alias("toks"))
     if not terms:
         return rows.select(*KEYS, F.lit(None).cast("string").alias("term"), F.lit(0).alias("flag")).limit(0)
     out = rows.withColumn("term", F.explode(F.array(*[F.lit(t) for t in terms])))

@@ -266,3 +266,30 @@ SELECT mls_num, date_scraped, city,
        CAST(coalesce(CAST(other_rooms AS DOUBLE), m.mo) + beds_total + baths_n + bsmt AS DOUBLE) AS adjusted_rooms
 FROM f, m
 """
+
+MONTHLY_PRICES_BY_DISTRICT = f"""
+WITH l AS (SELECT mls_num, date_scraped, {_PRICE} AS price FROM ({LATEST_ROW_PER_LISTING})),
+s AS (SELECT mls_num, min(CAST(try_strptime(trim(replace(sold_date, 'SOLD', '')), '%b %d, %Y') AS DATE)) AS sold
+      FROM area_stats GROUP BY mls_num),
+m AS (
+  SELECT district, CAST(date_trunc('month', coalesce(sold, CAST(date_scraped AS DATE) - 91)) AS DATE) AS month,
+         count(*) AS sales, median(price) AS median_price
+  FROM l LEFT JOIN s USING (mls_num) LEFT JOIN ({RESOLVED_DISTRICTS}) USING (mls_num)
+  WHERE price > 0 GROUP BY ALL)
+SELECT m.*, m.median_price / b.median_price - 1 AS change
+FROM m LEFT JOIN m b ON m.district IS NOT DISTINCT FROM b.district AND b.month = m.month - INTERVAL 1 MONTH
+"""
+
+FIVE_NEAREST_SALES = f"""
+WITH l AS (
+  SELECT mls_num, latitude, longitude, {_PRICE} AS price FROM ({LATEST_ROW_PER_LISTING}) JOIN geocodes USING (mls_num)
+  WHERE NOT isnan(latitude) AND NOT isnan(longitude)),
+p AS (
+  SELECT a.mls_num, b.mls_num AS near_mls_num, b.price AS near_price,
+         2 * 6371.0088 * asin(least(1.0, sqrt(pow(sin((radians(b.latitude) - radians(a.latitude)) / 2), 2)
+           + cos(radians(a.latitude)) * cos(radians(b.latitude))
+             * pow(sin((radians(b.longitude) - radians(a.longitude)) / 2), 2)))) AS distance_km
+  FROM l a JOIN l b ON a.mls_num <> b.mls_num AND b.price > 0)
+SELECT mls_num, CAST(row_number() OVER w AS INTEGER) AS rank, near_mls_num, distance_km, near_price
+FROM p WINDOW w AS (PARTITION BY mls_num ORDER BY distance_km, near_mls_num) QUALIFY row_number() OVER w <= 5
+"""

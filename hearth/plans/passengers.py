@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hearth.functions.columns import recode
 from hearth.operators import passengers as P
+from hearth.operators.clean import cut
 from hearth.operators.grouped import exact_quantiles, hash_split, quantile_bins, stratified_folds
 from hearth.operators.stats import correlation_table, missingness_tests, rate_with_interval
 from hearth.sources.tables import SCHEMAS, load
@@ -204,3 +205,26 @@ def survival_by_title_and_fare_bin(spark: SparkSession, base_dir: str) -> DataFr
     df = quantile_bins(df, "fare_share", 5, "fare_bin")
     labelled = df.filter(F.col("survived").isNotNull() & F.col("fare_bin").isNotNull())
     return rate_with_interval(labelled, "survived", ["title", "fare_bin"])
+
+
+def factor_profile(spark: SparkSession, base_dir: str, age_width: int = 20) -> DataFrame:
+    """Passengers, survival rate and mean fare for every level of every candidate factor.
+
+    Ages fall into bins that are closed above; those past the last full bin have none.
+    """
+    df = passengers(spark, base_dir).filter(F.col("survived").isNotNull())
+    df = cut(P.parse_cabin(P.parse_ticket(df)), "age", age_width, "age_bin")
+    high = F.col("age_bin") * age_width
+    factors = {
+        "pclass": F.col("pclass"), "sex": F.col("sex"), "embarked": F.col("embarked"), "deck": F.col("deck"),
+        "has_cabin": F.col("cabin").isNotNull().cast("int"),
+        "maiden_name": F.col("name").contains("(").cast("int"),
+        "ticket_len": F.col("digits"), "ticket_first": F.col("first_digit"),
+        "free_fare": (F.col("fare") == 0).cast("int"),
+        "age_group": F.concat(F.lit("("), high - age_width, F.lit(", "), high, F.lit("]")),
+    }
+    levels = F.array(*[F.struct(F.lit(k).alias("factor"), v.cast("string").alias("level")) for k, v in factors.items()])
+    long = df.select("survived", "fare", F.explode(levels).alias("f")).select("survived", "fare", "f.*")
+    return long.filter(F.col("level").isNotNull()).groupBy("factor", "level").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(F.col("survived").cast("double")).alias("rate"), F.avg("fare").alias("mean_fare")
+    )

@@ -176,3 +176,26 @@ SELECT title, CAST(fare_bin AS INTEGER) AS fare_bin, count(*) AS n, avg(survived
        avg(survived) + 1.96 * stddev_samp(survived) / sqrt(count(*)) AS upper
 FROM b WHERE survived IS NOT NULL GROUP BY title, fare_bin
 """
+
+SURVIVAL_AND_FARE_BY_FACTOR_LEVEL = """
+WITH l AS (SELECT *, nullif(regexp_extract(ticket, '^(.* |[A-Za-z]+)?([0-9]*)', 2), '') AS num
+           FROM passengers WHERE survived IS NOT NULL),
+top AS (SELECT CAST(floor(max(age) + 1) AS INTEGER) AS t FROM l),
+v AS (
+  SELECT survived, fare, unnest([
+    {'factor': 'pclass', 'level': CAST(pclass AS VARCHAR)},
+    {'factor': 'sex', 'level': sex},
+    {'factor': 'embarked', 'level': embarked},
+    {'factor': 'deck', 'level': nullif(regexp_extract(cabin, '^[A-Za-z0-9_]'), '')},
+    {'factor': 'has_cabin', 'level': CASE WHEN cabin IS NULL THEN '0' ELSE '1' END},
+    {'factor': 'maiden_name', 'level': CASE WHEN contains(name, '(') THEN '1' ELSE '0' END},
+    {'factor': 'ticket_len', 'level': CAST(coalesce(length(num), 0) AS VARCHAR)},
+    {'factor': 'ticket_first', 'level': CASE WHEN num[1] IN ('1', '2', '3') THEN num[1] ELSE '0' END},
+    {'factor': 'free_fare', 'level': CASE WHEN fare = 0 THEN '1' WHEN fare IS NOT NULL THEN '0' END},
+    {'factor': 'age_group', 'level': CASE WHEN age > 0 AND ceil(age / 20) * 20 < t
+       THEN '(' || CAST(ceil(age / 20) * 20 - 20 AS INTEGER) || ', ' || CAST(ceil(age / 20) * 20 AS INTEGER) || ']' END}
+  ], recursive := true)
+  FROM l, top)
+SELECT factor, level, count(*) AS n, avg(survived) AS rate, avg(fare) AS mean_fare
+FROM v WHERE level IS NOT NULL GROUP BY ALL
+"""

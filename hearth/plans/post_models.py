@@ -25,11 +25,11 @@ def verdict_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def verdict_classifier(spark: SparkSession, base_dir: str, vocab: int = 3000, seed: int = 3,
-                       output_dir: str | None = None) -> DataFrame:
-    """Binary bag of words (vocabulary fitted on training posts) into an L2 logistic
-    regression; returns held-out posts with the predicted label and P(wrong), and
-    writes accuracy and log loss."""
+def scored_verdicts(spark: SparkSession, base_dir: str, vocab: int = 3000, seed: int = 3) -> tuple[DataFrame, DataFrame]:
+    """Training posts, and held-out posts with the predicted label and P(wrong).
+
+    A binary bag of words (vocabulary fitted on training posts) enters an L2 logistic regression.
+    """
     shared_dir(spark)
     rows = hash_split(verdict_rows(spark, base_dir), "post_id", 0.25, seed).checkpoint(eager=True)
     train, test = rows.filter(F.col("split") == "train"), rows.filter(F.col("split") == "test")
@@ -47,12 +47,32 @@ def verdict_classifier(spark: SparkSession, base_dir: str, vocab: int = 3000, se
         "post_id", F.col("label_text").alias("actual"), names[F.col("prediction")].alias("predicted"),
         vector_to_array("probability")[wrong].alias("prob_wrong"),
     ).checkpoint(eager=True)
-    y = (F.col("actual") == "wrong").cast("double")
-    p = F.least(F.greatest(F.col("prob_wrong"), F.lit(1e-15)), F.lit(1 - 1e-15))
-    metrics = out.agg(
+    return train, out
+
+
+def verdict_scores(train: DataFrame, scored: DataFrame, floor: float = 1e-7) -> DataFrame:
+    """One row: held-out posts, accuracy, log loss with probabilities kept `floor` from 0 and 1,
+    and the share of the commoner label in training; all but the count are null without held-out posts."""
+    counts = train.groupBy("label_text").count().agg((F.max("count") / F.sum("count")).alias("share")).first()
+    wrong = F.col("prob_wrong")
+    p = F.when(F.col("actual") == "wrong", wrong).otherwise(1 - wrong)
+    p = F.least(F.greatest(p, F.lit(floor)), F.lit(1 - floor))
+    n = F.count(F.lit(1))
+    return scored.agg(
+        n.alias("n"),
         F.avg((F.col("actual") == F.col("predicted")).cast("double")).alias("accuracy"),
-        F.avg(-(y * F.log(p) + (1 - y) * F.log(1 - p))).alias("log_loss"),
-        F.count(F.lit(1)).alias("n"),
+        F.avg(-F.log(p)).alias("log_loss"),
+        F.when(n > 0, F.lit(counts["share"]).cast("double")).alias("majority_rate"),
     )
-    replace_table(metrics, output_dir or stable_path(spark, "verdict_classifier_metrics"))
+
+
+def verdict_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accuracy and log loss of the verdict classifier on held-out posts, beside the majority guess."""
+    return verdict_scores(*scored_verdicts(spark, base_dir))
+
+
+def verdict_classifier(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Held-out posts with the predicted label and P(wrong); accuracy and log loss are written as a table."""
+    train, out = scored_verdicts(spark, base_dir)
+    replace_table(verdict_scores(train, out), output_dir or stable_path(spark, "verdict_classifier_metrics"))
     return out

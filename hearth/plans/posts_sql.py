@@ -99,3 +99,14 @@ r AS (SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY fetched_at DESC
              link_flair_text DESC NULLS LAST, title DESC NULLS LAST, text DESC NULLS LAST, created DESC, forum DESC) AS rn FROM n)
 SELECT post_id, forum, created, fetched_at, title, text, tag FROM r WHERE rn = 1
 """
+
+VERDICT_PERIODS_PER_POST = """
+WITH p AS (
+  SELECT post_id, fetched_at, coalesce(trim(lower(link_flair_text), ' '), 'none') AS tag FROM posts
+  QUALIFY row_number() OVER (PARTITION BY post_id, fetched_at ORDER BY feed DESC, link_flair_text DESC NULLS LAST) = 1),
+s AS (
+  SELECT * FROM p
+  QUALIFY lag(tag) OVER (PARTITION BY post_id ORDER BY fetched_at) IS DISTINCT FROM tag)
+SELECT post_id, CAST(row_number() OVER w AS INTEGER) AS period, tag, fetched_at AS valid_from, lead(fetched_at) OVER w AS valid_to
+FROM s WINDOW w AS (PARTITION BY post_id ORDER BY fetched_at)
+"""

@@ -7,7 +7,7 @@ the shared folder, so a stop and restart resumes exactly where it left off.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hearth.functions.columns import utc_date
@@ -73,6 +73,47 @@ def upsert_latest(spark: SparkSession, source_dir: str, table_root: str, checkpo
     return read_partitioned(spark, table_root).select(*POST_COLUMNS)
 
 
+def verdict_pulls(rows: DataFrame) -> DataFrame:
+    """One row per post and time of pull: the greatest feed's, then the greatest flair (null lowest)."""
+    best = F.max(F.struct("feed", "link_flair_text")).alias("r")
+    return rows.groupBy("post_id", "fetched_at").agg(best).select("post_id", "fetched_at", "r.*")
+
+
+def verdict_periods(pulls: DataFrame) -> DataFrame:
+    """Periods in which a post kept one verdict, numbered from 1; the last one is open."""
+    tag = F.coalesce(F.trim(F.lower("link_flair_text")), F.lit("none"))
+    by_time = Window.partitionBy("post_id").orderBy("fetched_at")
+    rows = verdict_pulls(pulls).select("post_id", "fetched_at", tag.alias("tag"))
+    starts = rows.withColumn("before", F.lag("tag").over(by_time)).filter(~F.col("tag").eqNullSafe(F.col("before")))
+    return starts.select(
+        "post_id", F.row_number().over(by_time).alias("period"), "tag", F.col("fetched_at").alias("valid_from"),
+        F.lead("fetched_at").over(by_time).alias("valid_to"),
+    )
+
+
+def verdict_history(spark: SparkSession, source_dir: str, table_root: str, checkpoint: str,
+                    glob: str = "posts*.parquet", files_per_batch: int = 1) -> DataFrame:
+    """Stream pulls into a stored history and return the periods of every post's verdicts.
+
+    The table is a set of pulls: a batch only appends its own, and repeats collapse on reading.
+    So a batch that runs twice, or half and then again, changes nothing, late pulls take
+    their place by time, and no batch rewrites what is stored.
+    """
+    def append(batch: DataFrame, batch_id: int) -> None:
+        verdict_pulls(batch).write.mode("append").parquet(table_root)
+
+    query = (
+        post_stream(spark, source_dir, glob, files_per_batch).writeStream
+        .foreachBatch(append)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    stored = "post_id string, fetched_at timestamp, feed string, link_flair_text string"
+    return verdict_periods(spark.read.schema(stored).parquet(table_root))
+
+
 def daily_distinct_counts(spark: SparkSession, source_dir: str, table_root: str, checkpoint: str,
                           glob: str = "posts*.parquet", files_per_batch: int = 1) -> DataFrame:
     """Distinct posts per forum and UTC creation day, as a stream.
@@ -120,3 +161,9 @@ def stream_upsert_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def daily_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return daily_distinct_counts(spark, base_dir, output_path(spark, "posts_daily"), output_path(spark, "posts_daily_ckpt"),
                                  glob="posts.parquet")
+
+
+def verdict_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the stored post table into a fresh verdict history and return its periods."""
+    return verdict_history(spark, base_dir, output_path(spark, "post_verdicts"), output_path(spark, "post_verdicts_ckpt"),
+                           glob="posts.parquet")

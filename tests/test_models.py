@@ -1,5 +1,6 @@
 """Model jobs: out-of-fold honesty and quality against simple baselines."""
 
+import math
 import os
 
 import duckdb
@@ -92,3 +93,24 @@ def test_price_residuals_below_price_spread(spark, sf_dir):
     row = oof.agg(F.avg(F.abs("residual")).alias("mar"), F.avg(F.abs(F.col("price") - F.lit(mean))).alias("mad")).first()
     assert oof.select("mls_num").distinct().count() == oof.count()
     assert row["mar"] < row["mad"]
+
+
+def test_confusion_has_four_rows_that_add_up(spark, sf_dir):
+    rows = {(r["actual"], r["predicted"]): r for r in M.oof_confusion(spark, sf_dir).collect()}
+    n = {cell: r["n"] for cell, r in rows.items()}
+    actual = dict(duckdb.sql(f"SELECT survived, count(*) FROM '{sf_dir}/passengers.parquet' WHERE survived IS NOT NULL GROUP BY 1").fetchall())
+    assert {a: n[a, 0] + n[a, 1] for a in (0, 1)} == actual
+    assert {r["accuracy"] for r in rows.values()} == {(n[0, 0] + n[1, 1]) / sum(n.values())}
+
+
+def test_verdict_scores_on_known_predictions(spark, sf_dir):
+    train = spark.createDataFrame([("wrong",)] * 3 + [("not wrong",)], "label_text string")
+    scored = spark.createDataFrame(
+        [("a", "wrong", "wrong", 0.8), ("a", "not wrong", "wrong", 1.0)], "post_id string, actual string, predicted string, prob_wrong double"
+    )
+    row = post_models.verdict_scores(train, scored).first()
+    assert (row["n"], row["accuracy"], row["majority_rate"]) == (2, 0.5, 0.75)
+    assert abs(row["log_loss"] - (-math.log(0.8) - math.log(1e-7)) / 2) < 1e-6
+    assert tuple(post_models.verdict_scores(train, scored.limit(0)).first()) == (0, None, None, None)
+    whole = post_models.verdict_metrics(spark, sf_dir).first()
+    assert whole["n"] > 0 and whole["accuracy"] > whole["majority_rate"]

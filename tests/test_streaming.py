@@ -44,3 +44,23 @@ def test_daily_counts_over_batches(spark, sf_dir, tmp_path):
     _split_posts(sf_dir, str(src), 3)
     out = S.daily_distinct_counts(spark, str(src), str(tmp_path / "t"), str(tmp_path / "c"))
     assert_same(out, duck(sf_dir), sql.DISTINCT_POSTS_PER_FORUM_AND_DAY)
+
+
+def test_verdict_history_is_the_same_for_any_split_and_for_repeats(spark, sf_dir, tmp_path):
+    src = tmp_path / "incoming"
+    src.mkdir()
+    _split_posts(sf_dir, str(src), 3)
+    root = str(tmp_path / "history")
+    periods = S.verdict_history(spark, str(src), root, str(tmp_path / "progress"))
+    assert_same(periods, duck(sf_dir), sql.VERDICT_PERIODS_PER_POST)
+    # with its progress lost, every batch runs again over the same table
+    again = S.verdict_history(spark, str(src), root, str(tmp_path / "progress-lost"))
+    assert_same(again, duck(sf_dir), sql.VERDICT_PERIODS_PER_POST)
+
+
+def test_returning_verdict_starts_a_new_period(spark):
+    pulls = [("p", 1, "top", "Wrong"), ("p", 2, "hot", " wrong "), ("p", 3, "top", None), ("p", 3, "hot", "Wrong"), ("p", 4, "top", "WRONG")]
+    df = spark.createDataFrame(pulls, "post_id string, fetched_at long, feed string, link_flair_text string")
+    got = [tuple(r) for r in S.verdict_periods(df.withColumn("fetched_at", df.fetched_at.cast("timestamp"))).selectExpr(
+        "period", "tag", "unix_timestamp(valid_from)", "unix_timestamp(valid_to)").orderBy("period").collect()]
+    assert got == [(1, "wrong", 1, 3), (2, "none", 3, 4), (3, "wrong", 4, None)]
