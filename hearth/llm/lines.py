@@ -93,8 +93,10 @@ def drop_shared_lines(
         once = places.where(inside).select("id", *KEY).distinct()
         rest = runs.not_common(once, min_docs)
         runs.add(rest.groupBy(*KEY).agg(F.count("*").alias("docs"), F.max("id").alias("keep_id")))
+    # written first, so that Spark sees both sides' sizes and splits the lines that most documents hold
+    common = stored(runs.common(min_docs), "common-lines")
     dropped = (
-        places.join(runs.common(min_docs), KEY).where("id != keep_id")
+        places.join(common, KEY).where("id != keep_id")
         .groupBy("id", "version").agg(F.collect_set("pos").alias("gone"))
     )
 
