@@ -65,14 +65,6 @@ def flag(predicate: Column) -> Column:
     return F.coalesce(predicate, F.lit(False)).cast("int")
 
 
-def zero_as_null(c: str | Column) -> Column:
-    return F.nullif(col_(c), F.lit(0))
-
-
-def safe_div(a: Column, b: Column) -> Column:
-    return F.try_divide(a, b)
-
-
 def utc_date(epoch_seconds: str | Column) -> Column:
     """UTC calendar date of epoch seconds, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(col_(epoch_seconds).cast("double") / 86400.0).cast("int"))

@@ -1,10 +1,10 @@
-"""General cleaning operators: binning, provenance stamps, key splits, cell patches
-and the choice of a simple model setting within a score tolerance."""
+"""General cleaning operators: binning, cell patches and the choice of a simple model
+setting within a score tolerance."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,17 +22,6 @@ def cut(df: DataFrame, col: str, width: float, out_col: str) -> DataFrame:
     return df.withColumn(out_col, F.when((c > 0) & (c <= F.lit(last_edge)), b))
 
 
-def stamp_provenance(df: DataFrame, source: str, run_date: str, url_col: Column | None = None) -> DataFrame:
-    """Add the search key and the scrape date (a parameter, so reruns agree) and a url."""
-    out = df.withColumns({"city": F.lit(source), "date_scraped": F.lit(run_date)})
-    return out.withColumn("url", url_col) if url_col is not None else out
-
-
-def split_by_keys(df: DataFrame, keys: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Rows whose key is in `keys` and the rest (semi and anti join)."""
-    return df.join(keys.select(*on).distinct(), list(on), "left_semi"), df.join(keys.select(*on), list(on), "left_anti")
-
-
 def apply_patches(df: DataFrame, patches: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """Overwrite single cells by key. `patches` has the key, the patched columns and a
     boolean `<col>__set` per column, since null is itself a valid patch value. Unknown
@@ -41,7 +30,7 @@ def apply_patches(df: DataFrame, patches: DataFrame, key: str, columns: Sequence
     if unknown:
         raise ValueError(f"patches name unknown columns: {unknown}")
     p = patches.select(key, *[F.col(c).alias(f"{c}__patch") for c in columns], *[f"{c}__set" for c in columns])
-    out = df.join(F.broadcast(p), key, "left")
+    out = df.join(p, key, "left")
     return out.withColumns({
         c: F.when(F.coalesce(F.col(f"{c}__set"), F.lit(False)), F.col(f"{c}__patch")).otherwise(F.col(c)) for c in columns
     }).drop(*[f"{c}__patch" for c in columns], *[f"{c}__set" for c in columns])
@@ -57,10 +46,3 @@ def select_within_std(results: DataFrame, score: str, std: str, simplicity: Sequ
     bound = row[score] - n_std * row[std] if higher_is_better else row[score] + n_std * row[std]
     ok = F.col(score) >= bound if higher_is_better else F.col(score) <= bound
     return results.filter(ok).orderBy(*simplicity).limit(1)
-
-
-def recode_table(df: DataFrame, col: str, mapping: Mapping[str, str]) -> DataFrame:
-    """Exact-value recode through a small broadcast table; unmapped values pass through."""
-    spark = df.sparkSession
-    m = spark.createDataFrame(list(mapping.items()), f"{col} string, _to string")
-    return df.join(F.broadcast(m), col, "left").withColumn(col, F.coalesce("_to", col)).drop("_to")

@@ -63,10 +63,6 @@ def stable_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/tables/{name}"
 
 
-def is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
-
-
 def strip_scheme(path: str) -> str:
     """Local file path of a `file:` URI; other paths are returned unchanged."""
     if path.startswith("file:"):
