@@ -36,8 +36,8 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Allow or block every page by its URL."""
-    return judge_urls(table(spark, folder, "pages"), URL_RULES)
+    """Allow or block every page by its URL, by stated rules and what document labels say of its tokens."""
+    return judge_urls(table(spark, folder, "pages"), URL_RULES, table(spark, folder, "labels"))
 
 
 def token_totals(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""URL filtering by stated host and path rules and by token rules mined from judged URLs."""
+"""URL filtering by stated host and path rules and by token rules mined from labelled documents."""
 
 from __future__ import annotations
 
@@ -44,6 +44,11 @@ def url_tokens() -> Column:
     return F.array_sort(F.array_distinct(F.filter(F.concat(labels, words), lambda t: ~t.rlike(r"^\w+:\d*$"))))
 
 
+def document_id() -> Column:
+    """Id of the document that a page shows: the number that ends its path; null without one."""
+    return F.regexp_extract("path", r"/(\d+)(?:\.[A-Za-z]+)?/?\z", 1).try_cast("long")
+
+
 def mine_rules(judged: DataFrame, verdict: str, min_support: float, min_confidence: float) -> DataFrame:
     """Token sets that imply `verdict` among judged token sets (tokens, verdict).
 
@@ -79,15 +84,15 @@ def matched(sets: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def judge_urls(
-    pages: DataFrame, rules: list[UrlRule], id_col: str = "page_id", url_col: str = "url",
+    pages: DataFrame, rules: list[UrlRule], labels: DataFrame, id_col: str = "page_id", url_col: str = "url",
     min_support: float = 0.01, min_confidence: float = 0.8,
 ) -> DataFrame:
     """Judge every URL: by the longest stated rule that fits, else by mined token rules.
 
-    URLs that a stated rule judges are the labels. Among their distinct token sets, mined
-    combinations that are blocked with the given support and confidence block the URLs that no
-    stated rule covers; the others are allowed. Counting each token set once keeps a host with
-    a third of all pages from outvoting the rest.
+    `labels` (doc_id, quality) says which documents are good (1) or bad (0), and a URL names its
+    document by the number that ends its path. Token combinations whose labelled pages are bad
+    with the given support and confidence block the URLs that no stated rule covers; the others
+    are allowed. A document counts once per token set, however often its page is stored.
 
     Returns one row per input row: id, host, path, rule (null where none fits) and verdict.
     Null URLs and URLs without '://' have an empty host and path and are allowed. Repeated
@@ -100,8 +105,11 @@ def judge_urls(
     stated = F.coalesce(*[F.when(F.col("rule") == r.name, r.verdict) for r in ranked], F.lit(None).cast("string"))
     rows = rows.withColumn("rule", rule).withColumn("stated", stated).withColumn("tokens", url_tokens())
 
-    judged = rows.where("stated is not null and size(tokens) > 0").select("tokens", F.col("stated").alias("verdict"))
-    mined = mine_rules(cut_lineage(judged.distinct()), "block", min_support, min_confidence)
+    verdict = F.when(F.col("quality") == 0, "block").otherwise("allow")
+    known = labels.where("quality is not null").select("doc_id", verdict.alias("verdict"))
+    shown = rows.where("size(tokens) > 0").select(document_id().alias("doc_id"), "tokens").where("doc_id is not null")
+    judged = cut_lineage(shown.distinct().join(known, "doc_id").select("tokens", "verdict"))
+    mined = mine_rules(judged, "block", min_support, min_confidence)
     open_sets = cut_lineage(rows.where("stated is null and size(tokens) > 0").select("tokens").distinct())
     blocked = matched(open_sets, mined).withColumn("mined", F.lit("block"))
     return rows.join(blocked, "tokens", "left").select(

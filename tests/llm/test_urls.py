@@ -1,6 +1,7 @@
 from hearth.llm.urls import UrlRule, judge_urls
 
 RULES = [UrlRule("allow", "com"), UrlRule("block", "spam.com", "/en/"), UrlRule("block", "net", "/es/")]
+LABEL = "doc_id long, quality int"
 
 
 def test_stated_rules_by_longest_match(spark):
@@ -14,25 +15,29 @@ def test_stated_rules_by_longest_match(spark):
         ("a://b?c://d/e", "b", "", None, "allow"), ("http://h\n.com/a\nb", "h\n.com", "/a\nb", "com/", "allow"),
     ]
     pages = spark.createDataFrame([(i, c[0], "t") for i, c in enumerate(cases)], "page_id long, url string, tokens string")
-    got = {r.page_id: tuple(r)[1:] for r in judge_urls(pages, RULES, min_support=0.9).collect()}
+    labels = spark.createDataFrame([(1, 0)], LABEL)
+    got = {r.page_id: tuple(r)[1:] for r in judge_urls(pages, RULES, labels, min_support=0.9).collect()}
     assert got == {i: c[1:] for i, c in enumerate(cases)}
-    assert judge_urls(pages.limit(0), RULES).collect() == []
+    assert judge_urls(pages.limit(0), RULES, labels).collect() == []
 
 
 def test_mined_rules_match_a_direct_search(spark):
     from itertools import combinations
 
     urls = [f"http://h{i % 7}.net/{'es' if i % 3 else 'de'}/{'buy-pills' if i % 3 else 'news'}/{i}" for i in range(60)]
-    urls += [f"http://s{i}.com/{'news' if i % 2 else 'blog'}/{i}" for i in range(40)]
-    urls += ["http://x.org/buy-pills/1", "http://x.org/pills/1", "http://x.org/news/1", "http://x.org/es/news"]
+    urls += [f"http://s{i}.com/{'news' if i % 2 else 'blog'}/{i + 100}" for i in range(40)]
+    urls += ["http://x.org/buy-pills/901", "http://x.org/pills/901", "http://x.org/news/901", "http://x.org/es/news"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
-    rows = judge_urls(pages, RULES, min_support=0.05, min_confidence=0.9).collect()
+    quality = {i: int(i % 3 == 0 or i == 1) for i in range(60)} | {i + 100: int(i % 5 > 0) for i in range(40)}
+    labels = spark.createDataFrame(list(quality.items()), LABEL)
+    rows = judge_urls(pages, RULES, labels, min_support=0.05, min_confidence=0.9).collect()
 
     def tokens(r):
         path = [w for w in r.path.replace("-", "/").split("/") if w and not w.isdigit()]
         return frozenset([f"host:{p}" for p in r.host.split(".")] + [f"path:{w}" for w in path])
 
-    judged = {(tokens(r), r.verdict) for r in rows if r.rule}
+    ids = [(r, int(r.path.split("/")[-1])) for r in rows if r.path.split("/")[-1].isdigit()]
+    judged = [(tokens(r), "allow" if quality[i] else "block") for r, i in ids if i in quality]
     found = set()
     for have, _ in judged:
         for size in range(1, len(have) + 1):
@@ -45,3 +50,12 @@ def test_mined_rules_match_a_direct_search(spark):
         if not r.rule:
             assert r.verdict == ("block" if any(rule <= tokens(r) for rule in found) else "allow"), r
     assert {r.verdict for r in rows if not r.rule} == {"allow", "block"}
+
+
+def test_labels_and_not_stated_rules_teach_the_token_rules(spark):
+    urls = [f"http://h.net/es/{i}" for i in range(20)] + [f"http://h.net/en/{i}.html" for i in range(20, 40)]
+    urls += [f"http://bad.org/en/{i}/" for i in range(40, 60)] + ["http://h.net/en/99", "http://bad.org/en/99?page=3"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    labels = spark.createDataFrame([(i, int(i < 40)) for i in range(60)], LABEL)
+    got = {r.page_id: r.verdict for r in judge_urls(pages, RULES, labels).collect()}
+    assert got == {i: "block" if "/es/" in u or "bad" in u else "allow" for i, u in enumerate(urls)}
