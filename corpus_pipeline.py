@@ -32,9 +32,14 @@ def drop_common_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of every near-duplicate group."""
-    groups = near_duplicates(docs, words_per_shingle=3, radius=2)
-    copies = cut_lineage(groups.where("doc_id != component_id").select("doc_id"))
+    """Keep the document with the largest id of every near-duplicate group.
+
+    A line that many documents shared is left only in the largest id that held it, so the smallest
+    id of a group could have lost lines that a near copy still has.
+    """
+    groups = cut_lineage(near_duplicates(docs, words_per_shingle=3, radius=2))
+    kept = groups.groupBy("component_id").agg(F.max("doc_id").alias("doc_id")).select("doc_id")
+    copies = cut_lineage(groups.where("doc_id is not null").select("doc_id").join(kept, "doc_id", "left_anti"))
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 

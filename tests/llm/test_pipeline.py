@@ -23,3 +23,16 @@ def test_labelled_good_texts_stay(spark, sf_dir):
     labels = table(spark, sf_dir, "labels").join(docs.select("doc_id"), "doc_id").join(kept, "doc_id", "left")
     rate = {r.quality: r.rate for r in labels.groupBy("quality").agg(F.avg(F.coalesce("kept", F.lit(0))).alias("rate")).collect()}
     assert rate[1] > 0.97 and rate[0] < 0.1
+
+
+def test_a_shared_line_outlives_near_dedup(spark):
+    words = [f"word{i * i % 7919}" for i in range(6000)]
+    line = "this line stands in several documents of the table"
+    texts = {i: f"{line}\nother{i} text{i} of{i} document{i}" for i in range(2, 7)}
+    texts |= {1: " ".join(words), 9: " ".join(words) + "\n" + line}
+    rows = [(i, t, "en", "web", len(t)) for i, t in texts.items()]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    once = corpus_pipeline.drop_common_lines(spark, docs, "")
+    assert [r.doc_id for r in once.collect() if line in r.text] == [9]
+    left = {r.doc_id: r.text for r in corpus_pipeline.keep_one_of_each_group(spark, once, "").collect()}
+    assert set(left) == {2, 3, 4, 5, 6, 9} and line in left[9]
