@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import heapq
+from bisect import bisect_right, insort
 
 import numpy as np
 import pandas as pd
@@ -41,13 +41,41 @@ def _range_of(bounds: np.ndarray) -> Column:
     return find("key")
 
 
-def _subdivide(rows: DataFrame, within: list[str], name: str, mean: float, *by: str) -> DataFrame:
-    """Number the parts of each range: one, or as many as its size is times the mean."""
+def _subdivide(rows: DataFrame, mean: float) -> DataFrame:
+    """Number the parts of each range by text: one, or as many as its size is times the mean."""
     size = F.sum("size")
     # one row per range, so bounded by the range size and never by the number of rows
-    parts = rows.groupBy(*within).agg(F.when(size > 2 * mean, F.ceil(size / mean)).otherwise(1).alias("parts"))
-    part = F.pmod(F.xxhash64(*by, F.lit(name)), F.col("parts"))
-    return rows.join(F.broadcast(parts), within).withColumn(name, part).drop("parts")
+    parts = rows.groupBy("range").agg(F.when(size > 2 * mean, F.ceil(size / mean)).otherwise(1).alias("parts"))
+    return rows.join(F.broadcast(parts), "range").withColumn("sub", F.pmod(F.xxhash64("key", F.lit("sub")), "parts"))
+
+
+def _deal(groups: list[list[tuple]], shards: int) -> list[tuple]:
+    """Shard of every piece (range, sub, piece, bytes, rows), and the rows that come before it there.
+
+    Groups of several pieces go first, largest first, each whole into the fullest shard with room
+    for it. The pieces of groups that fit nowhere, and all others, then go to the emptiest shard.
+    """
+    size = lambda group: sum(piece[3] for piece in group)
+    room = sum(map(size, groups)) / shards
+    filled, before, home = [(0, s) for s in range(shards)], [0] * shards, []
+
+    def place(group: list[tuple], at: int) -> None:
+        load, shard = filled.pop(at)
+        for *piece, _, rows in group:
+            home.append((*piece, shard, before[shard]))
+            before[shard] += rows
+        insort(filled, (load + size(group), shard))
+
+    single = [g for g in groups if len(g) == 1]
+    for group in sorted((g for g in groups if len(g) > 1), key=lambda g: (-size(g), g)):
+        fits = bisect_right(filled, (room - size(group), shards))
+        if fits:
+            place(group, fits - 1)
+        else:
+            single += [[piece] for piece in group]
+    for group in sorted(single, key=lambda g: (-size(g), g)):
+        place(group, 0)
+    return home
 
 
 def assign_shards(
@@ -57,10 +85,9 @@ def assign_shards(
 
     Size is the text's UTF-8 bytes (null: none) plus one. Rows are ordered by a hash of the
     text, cut into many ranges at quantiles of a size-weighted key sample, and every range's
-    true size is then counted. A range over twice the mean size is subdivided, first by text
-    and then, where one text alone is that large, by id. The parts go to shards largest first,
-    each to the emptiest shard. Copies of one text stay in one shard unless they would fill
-    more than half of it.
+    true size is then counted. A range over twice the mean size is subdivided by text. A text
+    whose copies alone are that large is a range of its own, in pieces by id. Copies of one text
+    stay in one shard; only where no shard has room for all of them are the pieces spread.
 
     Returns one row per input row: id, size, text_crc32, shard and slot, the row's place in
     its shard, counted from 0 without gaps. Null and empty texts differ in neither size nor
@@ -74,27 +101,19 @@ def assign_shards(
     total = rows.agg(F.sum("size")).first()[0] or 0
     ranges = max(shards * RANGES_PER_SHARD, -(-total // RANGE_BYTES))
     mean = total / ranges
-    placed = rows.withColumn("range", _range_of(_quantile_bounds(rows, total, ranges)))
-    placed = _subdivide(placed, ["range"], "sub", mean, "key")
-    placed = cut_lineage(_subdivide(placed, ["range", "sub"], "piece", mean, "key", "id"))
+    # each holds twice a range's size, so they are fewer than half the ranges
+    large = rows.groupBy("key").agg(F.sum("size").alias("bytes")).where(F.col("bytes") > 2 * mean)
+    large = large.select("key", F.ceil(F.col("bytes") / mean).alias("pieces"))
+    span = F.when(F.col("pieces").isNull(), _range_of(_quantile_bounds(rows, total, ranges))).otherwise(F.col("key"))
+    piece = F.coalesce(F.pmod(F.xxhash64("key", "id", F.lit("piece")), "pieces"), F.lit(0))
+    placed = rows.join(F.broadcast(large), "key", "left").withColumn("range", span).withColumn("piece", piece)
+    placed = cut_lineage(_subdivide(placed, mean))
     pieces = placed.groupBy("range", "sub", "piece").agg(F.sum("size").alias("bytes"), F.count("*").alias("rows"))
 
-    loads: dict[tuple, list] = {}
+    groups: dict[tuple, list] = {}
     for r in pieces.collect():
-        loads.setdefault((r["range"], r["sub"]), []).append((r["piece"], r["bytes"], r["rows"]))
-    whole = total / shards / 2
-    units = []
-    for (span, sub), load in loads.items():
-        together = sum(b for _, b, _ in load) <= whole
-        for group in [load] if together else [[x] for x in load]:
-            units.append((-sum(b for _, b, _ in group), span, sub, sorted(group)))
-    heap, home = [(0, s, 0) for s in range(shards)], []
-    for size, span, sub, group in sorted(units):
-        filled, shard, before = heapq.heappop(heap)
-        for piece, _, rows_in in group:
-            home.append((span, sub, piece, shard, before))
-            before += rows_in
-        heapq.heappush(heap, (filled - size, shard, before))
+        groups.setdefault((r["range"], r["sub"]), []).append(tuple(r))
+    home = _deal([sorted(g) for g in groups.values()], shards)
     homes = docs.sparkSession.createDataFrame(home, "range long, sub long, piece long, shard int, before long")
     place = Window.partitionBy("range", "sub", "piece").orderBy("id", "crc")
     return (

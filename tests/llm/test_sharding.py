@@ -27,3 +27,18 @@ def test_one_text_held_by_most_rows_is_spread(spark):
     counts = Counter(r.shard for r in assign_shards(docs, 8).collect())
     assert len(counts) == 8 and max(counts.values()) <= 1.2 * min(counts.values())
     assert assign_shards(docs.limit(0), 8).collect() == []
+
+
+def test_copies_stay_together_up_to_a_whole_shard(spark):
+    rng = random.Random(5)
+    texts = [f"{i} " + "y" * rng.randint(0, 900) for i in range(6000)]
+    # one text fills nine tenths of a shard, and two thousand texts have three copies each
+    texts += [f"{i} thrice" for i in range(2000)] * 3 + ["held by many " * 30] * 1000
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    shards, sizes = {}, Counter()
+    for r in assign_shards(docs, 8).collect():
+        shards.setdefault(texts[r.doc_id], set()).add(r.shard)
+        sizes[r.shard] += r["size"]
+    assert 0.85 < 1000 * 391 / (sum(sizes.values()) / 8) < 1
+    assert all(len(s) == 1 for s in shards.values())
+    assert max(sizes.values()) <= 1.02 * min(sizes.values())
