@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.llm.common import table
+from hearth.llm.common import stored, table
 from hearth.llm.decontamination import find_passages
 from hearth.llm.lines import drop_shared_lines
 from hearth.llm.packing import pack_tokens
@@ -41,14 +41,34 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents and tokens by source, language and tokenizer version, kept as a rollup."""
+    """Documents and tokens by source, language and tokenizer version, kept as a rollup.
+
+    The rollup grows in batches: a quarter of the documents first enters with an estimate from
+    the text's length and is recounted, some are withdrawn for one batch, and one batch is
+    delivered twice. The totals are those of the exact counts of all documents.
+    """
     tokenizer = default_tokenizer()
-    counts = table(spark, folder, "documents").select(
+    docs = table(spark, folder, "documents")
+    # written first, so that every text is tokenized once and not per batch
+    counts = stored(docs.select(
         "doc_id", "source", "lang", F.lit(os.path.basename(tokenizer)).alias("tokenizer"),
         count_tokens(F.col("text"), tokenizer, spark).alias("tokens"),
-    )
+        F.coalesce(F.ceil(F.char_length("text") / 4), F.lit(0)).alias("estimate"),
+        # rows without an id can't be revised, so they come with the last quarter
+        F.when(F.col("doc_id").isNull(), 3).otherwise(F.pmod(F.xxhash64("doc_id"), F.lit(4))).alias("quarter"),
+        (F.pmod(F.xxhash64("doc_id", F.lit("withdrawn")), F.lit(10)) == 0).alias("withdrawn"),
+    ), "token-counts")
+    quarter = F.col("quarter")
+    again = (quarter == 0) & F.col("withdrawn")
+    deliveries = [
+        ("first", quarter <= 1, F.when(quarter == 1, F.col("estimate")).otherwise(F.col("tokens"))),
+        ("second", (quarter == 1) | (quarter == 2) | again, F.when(~again, F.col("tokens"))),
+        ("second", (quarter == 1) | (quarter == 2) | again, F.when(~again, F.col("tokens"))),
+        ("third", (quarter == 3) | again, F.col("tokens")),
+    ]
     rollup = TokenRollup(spark, output_path(spark, "token-rollup"))
-    rollup.commit("documents", counts)
+    for batch, rows, tokens in deliveries:
+        rollup.commit(batch, counts.where(rows).withColumn("tokens", tokens))
     return rollup.totals()
 
 

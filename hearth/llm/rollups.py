@@ -31,7 +31,7 @@ class TokenRollup:
 
     A batch is a folder `batch=<id>` of entries (doc_id, source, lang, tokenizer, sign, tokens).
     A new or revised count takes back the document's standing entry and adds the new one; a
-    delete only takes back. Totals are sums of sign * tokens over committed batches. A batch
+    delete only takes back. The sign is also the number of documents an entry stands for. Totals are sums of sign * tokens over committed batches. A batch
     counts once its writer has left the _SUCCESS mark; committing it again changes nothing,
     and a half-written batch is ignored and written anew under another attempt.
     """
@@ -58,13 +58,18 @@ class TokenRollup:
     def commit(self, batch_id: str, changes: DataFrame) -> bool:
         """Apply changes (doc_id, source, lang, tokenizer, tokens) once; null tokens delete.
 
-        Of several changes to one document and tokenizer the largest count holds. Returns
+        Of several changes to one document and tokenizer the largest count holds. Rows without
+        an id are documents of their own, which later batches can't revise or delete. Returns
         whether the batch was new.
         """
         if batch_id in self._committed():
             return False
         key = ["doc_id", "tokenizer"]
-        latest = changes.groupBy(*key).agg(F.max(F.struct(
+        # alike rows without an id share one entry, whose sign is their number
+        nameless = changes.where("doc_id is null and tokens is not null").groupBy("doc_id", *GROUP, "tokens").agg(
+            F.count("*").alias("sign")
+        )
+        latest = changes.where("doc_id is not null").groupBy(*key).agg(F.max(F.struct(
             F.col("tokens").isNotNull().alias("present"), "tokens", "source", "lang"
         )).alias("c")).select(*key, "c.source", "c.lang", "c.tokens")
         new = latest.where("tokens is not null").withColumn("sign", F.lit(1))
@@ -73,7 +78,7 @@ class TokenRollup:
         back = held.alias("h").join(latest.select(*key).alias("c"), same, "left_semi").withColumn("sign", -F.col("sign"))
         columns = ["doc_id", *GROUP, F.col("sign").cast("int").alias("sign"), "tokens"]
         attempt = self.spark.range(1).select(F.expr("uuid()")).first()[0]
-        new.select(*columns).unionByName(back.select(*columns)).write.parquet(
+        new.select(*columns).unionByName(back.select(*columns)).unionByName(nameless.select(*columns)).write.parquet(
             f"{self.folder}/batch={batch_id}/{attempt}"
         )
         return True

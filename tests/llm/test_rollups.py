@@ -1,5 +1,6 @@
 import os
 
+from hearth.llm import queries
 from hearth.llm.rollups import TokenRollup
 
 ROW = "doc_id long, source string, lang string, tokenizer string, tokens long"
@@ -23,3 +24,26 @@ def test_totals_follow_inserts_recounts_deletes_and_retries(spark, tmp_path):
     assert got == sorted(want, key=str)
     assert rollup.commit("three", spark.createDataFrame([(8, "a", "en", "v1", 4)], ROW))
     assert ("a", "en", "v1", 2, 14) in [tuple(r) for r in rollup.totals().collect()]
+
+
+def test_rows_without_an_id_count_one_by_one(spark, tmp_path):
+    rollup = TokenRollup(spark, str(tmp_path / "rollup"))
+    rows = [(None, "a", "en", "v1", 4), (None, "a", "en", "v1", 4), (None, "a", "en", "v1", 3), (1, "a", "en", "v1", 2)]
+    rollup.commit("one", spark.createDataFrame(rows, ROW))
+    rollup.commit("two", spark.createDataFrame(rows[1:], ROW))
+    assert [tuple(r) for r in rollup.totals().collect()] == [("a", "en", "v1", 6, 20)]
+
+
+def test_token_totals_follow_batches_to_the_exact_counts(spark, tmp_path, monkeypatch):
+    texts = [(i if i < 200 else None, f"s{i % 2}", "en", "x" * (i % 9)) for i in range(210)] + [(300, "s0", "en", None)]
+    spark.createDataFrame(texts, "doc_id long, source string, lang string, text string").write.parquet(
+        f"{tmp_path}/documents.parquet"
+    )
+    rollups, new = [], TokenRollup.__init__
+    monkeypatch.setattr(TokenRollup, "__init__", lambda self, *a: (new(self, *a), rollups.append(self))[0])
+    monkeypatch.setattr(queries, "default_tokenizer", lambda: "/models/v7")
+    monkeypatch.setattr(queries, "count_tokens", lambda text, *_: queries.F.coalesce(queries.F.length(text), queries.F.lit(0)))
+    got = {tuple(r) for r in queries.token_totals(spark, str(tmp_path)).collect()}
+    sizes = {s: [len(t or "") for _, source, _, t in texts if source == s] for s in ("s0", "s1")}
+    assert got == {(s, "en", "v7", len(n), sum(n)) for s, n in sizes.items()}
+    assert len(rollups[0]._committed()) == 3 and rollups[0].entries().where("sign < 0").count() > 50
