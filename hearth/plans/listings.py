@@ -203,7 +203,7 @@ def district_resolve(spark: SparkSession, base_dir: str) -> DataFrame:
 def nearest_station(spark: SparkSession, base_dir: str) -> DataFrame:
     geo = load(spark, base_dir, "geocodes")
     stations = load(spark, base_dir, "stations")
-    out = nearest_site(geo, stations, "mls_num", keep=("name",))
+    out = nearest_site(geo, stations)
     name = F.translate(F.substring_index(F.col("_s_name"), ",", 1), "()", "")
     return out.select(
         "mls_num",

@@ -5,6 +5,7 @@ import random
 
 import duckdb
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from hearth.ml.knn import knn_neighbours
@@ -131,18 +132,28 @@ def test_apply_patches_sets_null_and_values(spark):
     assert got == {"a": (None, "z"), "b": (2, "y")}
 
 
-def test_nearest_site_grid_search_agrees_with_inline_search(spark):
+@pytest.mark.parametrize("n_sites", [200, 20_100])
+def test_nearest_site_agrees_with_brute_force_over_the_date_line(spark, n_sites):
     from hearth.operators.joins import nearest_site
 
-    rng = random.Random(1)
-    pts = spark.createDataFrame([(i, 43.6 + rng.random() * 0.3, -79.6 + rng.random() * 0.4) for i in range(300)]
-                                + [(999, None, None)], "pid long, latitude double, longitude double")
-    st = spark.createDataFrame([(j, f"s{j}", 43.6 + rng.random() * 0.3, -79.6 + rng.random() * 0.4) for j in range(200)],
+    rng = np.random.default_rng(1)
+
+    def places(n):
+        lon = 180 + rng.uniform(-0.5, 0.5, n)
+        return np.column_stack([rng.uniform(43.5, 44.5, n), np.where(lon > 180, lon - 360, lon)])
+
+    points, sites = places(300), places(n_sites)
+    pts = spark.createDataFrame([(i, *map(float, p)) for i, p in enumerate(points)] + [(999, None, None)],
+                                "pid long, latitude double, longitude double")
+    st = spark.createDataFrame([(j, f"s{j}", *map(float, p)) for j, p in enumerate(sites)],
                                "station_id int, name string, latitude double, longitude double")
-    inline = {r["pid"]: (r["_sid"], round(r["_km"], 9) if r["_km"] is not None else None) for r in nearest_site(pts, st, "pid").collect()}
-    grid = {r["pid"]: (r["_sid"], round(r["_km"], 9) if r["_km"] is not None else None)
-            for r in nearest_site(pts, st, "pid", broadcast_limit=10, cell_deg=0.02).collect()}
-    assert inline == grid and inline[999] == (None, None)
+    (la, lo), (sa, so) = np.radians(points).T[:, :, None], np.radians(sites).T[:, None, :]
+    h = np.sin((sa - la) / 2) ** 2 + np.cos(la) * np.cos(sa) * np.sin((so - lo) / 2) ** 2
+    km = 2 * 6371.0088 * np.arcsin(np.sqrt(h))
+    got = {r["pid"]: (r["_sid"], r["_s_name"], r["_km"]) for r in nearest_site(pts, st).collect()}
+    assert got.pop(999) == (None, None, None) and len(got) == 300
+    for i, (sid, name, dist) in got.items():
+        assert sid == km[i].argmin() and name == f"s{sid}" and abs(dist - km[i].min()) < 1e-6
 
 
 def test_pca_matches_numpy(spark, sf_dir):
