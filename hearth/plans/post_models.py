@@ -25,17 +25,18 @@ def verdict_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def scored_verdicts(spark: SparkSession, base_dir: str, vocab: int = 3000, seed: int = 3) -> tuple[DataFrame, DataFrame]:
+def scored_verdicts(spark: SparkSession, base_dir: str, seed: int = 3) -> tuple[DataFrame, DataFrame]:
     """Training posts, and held-out posts with the predicted label and P(wrong).
 
-    A binary bag of words (vocabulary fitted on training posts) enters an L2 logistic regression.
+    A binary bag of all words of the training posts enters an L2 logistic regression.
     """
     shared_dir(spark)
     rows = hash_split(verdict_rows(spark, base_dir), "post_id", 0.25, seed).checkpoint(eager=True)
     train, test = rows.filter(F.col("split") == "train"), rows.filter(F.col("split") == "test")
+    words = train.select(F.explode("words").alias("word")).distinct().count()
     pipe = Pipeline(stages=[
         StringIndexer(inputCol="label_text", outputCol="label", stringOrderType="alphabetAsc"),
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocab, binary=True),
+        CountVectorizer(inputCol="words", outputCol="features", vocabSize=max(words, 1), binary=True),
         LogisticRegression(regParam=0.05, elasticNetParam=0.0, maxIter=100),
     ])
     model = pipe.fit(train)

@@ -47,6 +47,23 @@ def test_verdict_classifier_beats_majority():
     assert out.filter((F.col("prob_wrong") < 0) | (F.col("prob_wrong") > 1)).count() == 0
 
 
+def test_verdict_classifier_learns_from_words_rarer_than_thousands_of_others(spark, tmp_path):
+    from hearth.sources.tables import SCHEMAS
+
+    common = " ".join(f"common{chr(97 + i // 676)}{chr(97 + i // 26 % 26)}{chr(97 + i % 26)}" for i in range(3100))
+    # posts made up for this test: one rare word tells the verdict
+    posts = [
+        {"post_id": f"p{i}", "forum": "am_i_wrong_here", "feed": "top", "created_utc": 1.57e9 + i, "title": "title",
+         "selftext": f"{common} {'shouted' if i % 2 else 'apologised'}", "link_flair_text": "Wrong" if i % 2 else "Not Wrong"}
+        for i in range(80)
+    ]
+    schema = SCHEMAS["posts"]
+    rows = [tuple(p.get(c) for c in schema.names) for p in posts]
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/posts.parquet")
+    scores = post_models.verdict_metrics(spark, str(tmp_path)).first()
+    assert scores["n"] > 5 and scores["accuracy"] == 1
+
+
 def test_boosted_stumps_cross_validated_accuracy(spark, sf_dir):
     from hearth.ml.selection import fold_frames, preprocessing, release
 
