@@ -11,6 +11,7 @@ from hearth.llm.common import stored, table
 from hearth.llm.decontamination import find_passages
 from hearth.llm.lines import drop_shared_lines
 from hearth.llm.packing import pack_tokens
+from hearth.llm.phrases import collocations
 from hearth.llm.quality import fit_quality, score_quality
 from hearth.llm.repeats import drop_repeats
 from hearth.llm.rollups import TokenRollup, count_tokens
@@ -126,3 +127,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return drop_repeats(table(spark, folder, "documents"), length=400).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest collocations of every language, of phrases found a hundred times or more."""
+    return collocations(table(spark, folder, "documents"), least=100, top=2000)
