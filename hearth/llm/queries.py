@@ -18,6 +18,7 @@ from hearth.llm.rollups import TokenRollup, count_tokens
 from hearth.llm.sharding import assign_shards
 from hearth.llm.simhash import near_duplicates
 from hearth.llm.tokens import default_tokenizer
+from hearth.llm.toxicity import fit_toxicity, score_toxicity
 from hearth.llm.urls import UrlRule, judge_urls
 from hearth.llm.winnowing import fingerprint_documents, fingerprint_text
 from hearth.session import output_path
@@ -132,3 +133,16 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """The 2,000 strongest collocations of every language, of phrases found a hundred times or more."""
     return collocations(table(spark, folder, "documents"), least=100, top=2000)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document; a quarter of the ids is kept out of the fit.
+
+    `predicted` cuts at a score of 0.3, `flagged` at the threshold of the document's language.
+    """
+    docs = table(spark, folder, "documents").select("doc_id", "lang", "text")
+    kept_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    model = fit_toxicity(docs, table(spark, folder, "labels").where(~kept_out))
+    return score_toxicity(docs, model, threshold=0.3).select(
+        "doc_id", kept_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "flagged"
+    )
