@@ -45,15 +45,13 @@ class Chunk:
     ids: np.ndarray
     lang_ids: np.ndarray
 
-    def buckets(self, bits: int) -> tuple[np.ndarray, np.ndarray]:
-        """Bucket of every word, and of it with its follower, alike in all tasks."""
+    def hashes(self) -> tuple[np.ndarray, np.ndarray]:
+        """Hash of every word, and of it with its follower, alike in all tasks."""
         words, langs = (np.array([0, *map(xxhash.xxh64_intdigest, names)], np.uint64) for names in (self.words, self.langs))
         word = words[self.ids]
         mix = lambda h: (h ^ (h >> np.uint64(32))) * _MIX
         alone = mix(mix(langs[self.lang_ids]) ^ word)
-        pair = mix(alone ^ np.append(word[1:], np.uint64(0)))
-        shift = np.uint64(64 - bits)
-        return alone >> shift, pair >> shift
+        return alone, mix(alone ^ np.append(word[1:], np.uint64(0)))
 
 
 def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[Chunk]:
@@ -80,50 +78,49 @@ def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[Chunk]:
         yield chunk()
 
 
-def _frequent_buckets(docs: DataFrame, least: int, bits: int) -> np.ndarray:
-    """Packed bits of the buckets whose words and word pairs occur `least` times or more in sum.
+def _frequent_places(docs: DataFrame, least: int) -> np.ndarray:
+    """Packed bits of a hash table in which all words and word pairs found `least` times or more have a place.
 
-    What falls into any other bucket is certainly rarer. The table has 2^bits places whatever
-    the input, so tasks count in memory and only slices of their tables are shuffled.
+    What has no place there is certainly rarer. The table has at least 32 places for each
+    frequent word or pair, up to 2^30 (128 MB), beyond which it only lets more rare ones pass.
     """
-    kind, width = np.min_scalar_type(least), 1 << min(bits, 12)
 
     def tally(batches):
-        counts = np.zeros(1 << bits, np.int64)
         for chunk in _chunks(batches):
             real = chunk.ids > 0
-            alone, pair = chunk.buckets(bits)
-            followed = real & np.append(real[1:], False)
-            for found in (alone[real], pair[followed]):
-                counts += np.bincount(found.astype(np.int64), minlength=len(counts))
-        slices = np.minimum(counts, least).astype(kind).reshape(-1, width)
-        used = np.flatnonzero(slices.any(axis=1))
-        yield pa.RecordBatch.from_pydict({"slice": pa.array(used, pa.int32()), "counts": [slices[i].tobytes() for i in used]})
-
-    def add(batches):
-        sums: dict[int, np.ndarray] = {}
+            alone, pair = chunk.hashes()
+            found, counts = np.unique(np.concatenate([alone[real], pair[real & np.append(real[1:], False)]]), return_counts=True)
+            yield pa.RecordBatch.from_pydict({"hash": found.view(np.int64), "n": counts})
+
+    often = cut_lineage(docs.mapInArrow(tally, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
+    bits = min(30, max(12, (32 * often.count()).bit_length()))
+
+    def pack(batches):
+        slices: dict[int, np.ndarray] = {}
         for batch in batches:
-            for i, counts in zip(batch["slice"].to_pylist(), batch["counts"].to_pylist()):
-                sums[i] = sums.get(i, 0) + np.frombuffer(counts, kind).astype(np.int64)
-        packed = [np.packbits(s >= least).tobytes() for s in sums.values()]
-        yield pa.RecordBatch.from_pydict({"slice": pa.array(list(sums), pa.int32()), "counts": pa.array(packed, pa.binary())})
-
-    schema = "slice int, counts binary"
-    table = np.zeros(((1 << bits) // width, width // 8), np.uint8)
-    for row in docs.mapInArrow(tally, schema).repartition("slice").mapInArrow(add, schema).collect():
-        table[row["slice"]] = np.frombuffer(row["counts"], np.uint8)
+            place = batch["hash"].to_numpy().view(np.uint64) >> np.uint64(64 - bits)
+            for at in np.unique(place >> np.uint64(12)).tolist():
+                slices.setdefault(at, np.zeros(4096, bool))[(place[place >> np.uint64(12) == at] & np.uint64(4095)).astype(np.int64)] = True
+        yield pa.RecordBatch.from_pydict({
+            "slice": pa.array(list(slices), pa.int32()), "places": pa.array([np.packbits(s).tobytes() for s in slices.values()], pa.binary()),
+        })
+
+    table = np.zeros((1 << (bits - 12), 512), np.uint8)
+    for row in often.repartition(F.shiftrightunsigned("hash", 64 - bits + 12)).mapInArrow(pack, "slice int, places binary").collect():
+        table[row["slice"]] = np.frombuffer(row["places"], np.uint8)
     return table.ravel()
 
 
-def _suffixes(chunk: Chunk, frequent: np.ndarray, bits: int) -> pa.RecordBatch:
+def _suffixes(chunk: Chunk, frequent: np.ndarray) -> pa.RecordBatch:
     """Distinct suffixes of a chunk with their counts, each cut before a word or pair that is rare.
 
     Every word starts one suffix, if only an empty one, so the counts of a language add up to its words.
     """
     ids = chunk.ids
-    alone, pair = chunk.buckets(bits)
-    known = frequent[alone].astype(bool) & (ids > 0)
-    joined = frequent[pair].astype(bool) & known & np.append(known[1:], False)
+    # the table has a power of two of places, taken by the highest bits
+    alone, pair = (frequent[h >> np.uint64(65 - len(frequent).bit_length())].astype(bool) for h in chunk.hashes())
+    known = alone & (ids > 0)
+    joined = pair & known & np.append(known[1:], False)
     columns, goes_on = [np.where(known, ids, 0)], known
     for depth in range(1, DEPTH):
         goes_on = goes_on & np.append(joined[depth - 1:], np.zeros(depth - 1, bool))
@@ -179,25 +176,23 @@ def _ranked(column: pa.ChunkedArray) -> np.ndarray:
     return place[coded.indices.fill_null(len(order)).to_numpy()]
 
 
-def phrase_counts(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", least: int = 100, bits: int = 22) -> DataFrame:
+def phrase_counts(docs: DataFrame, lang_col: str = "lang", text_col: str = "text", least: int = 100) -> DataFrame:
     """Return (lang, phrase, size, n): all phrases of up to five words that occur `least` times or more.
 
     The row of size 0 holds all words of a language. Suffixes are dealt to tasks by range, so
-    those that start alike lie together and one very common start is still split. `bits` sets
-    the size of the table that keeps rare suffixes out of the shuffle: 2^bits places. Raise it
-    together with `least` for larger inputs; results don't depend on it.
+    those that start alike lie together and one very common start is still split.
     """
     ship_package(docs.sparkSession)
     docs = docs.select(
         F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).cast("binary").alias("lang"),
         F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"),
     )
-    shared = docs.sparkSession.sparkContext.broadcast(_frequent_buckets(docs, least, bits))
+    shared = docs.sparkSession.sparkContext.broadcast(_frequent_places(docs, least))
 
     def cut(batches):
         frequent = np.unpackbits(shared.value)
         for chunk in _chunks(batches):
-            yield _suffixes(chunk, frequent, bits)
+            yield _suffixes(chunk, frequent)
 
     def sort(batches):
         parts = list(batches)
@@ -238,7 +233,8 @@ def collocations(
     Null texts are empty, a null language is `und`, repeated rows count again, ids and other
     columns are ignored, and an empty table gives no rows.
     """
-    counts = cut_lineage(phrase_counts(docs, lang_col, text_col, least))
+    # written, so that Spark knows how small it is and can broadcast it where it is
+    counts = stored(phrase_counts(docs, lang_col, text_col, least), "phrases")
     part = lambda words, start, length: F.array_join(F.slice(words, start, length), " ")
     phrases = counts.where("size >= 2").select("lang", "phrase", "size", F.col("n").alias("a"), F.split("phrase", " ").alias("words"))
     cuts = phrases.withColumn("k", F.explode(F.sequence(F.lit(1), F.col("size") - 1))).select(
