@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from hearth.functions.columns import comma_part, digits_to_double
 from hearth.operators import listings as L
 from hearth.operators.joins import nearest_site
+from hearth.operators.terms import screen_terms
 from hearth.sources.tables import load
 
 KEYS = ["mls_num", "date_scraped", "city"]
@@ -51,18 +52,18 @@ def district_price_gap(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select(*KEYS, "district", "price", (F.col("price") - F.col("_mean")).alias("gap"))
 
 
-def district_price_interactions(spark: SparkSession, base_dir: str, max_levels: int = 5000) -> DataFrame:
+def district_price_interactions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Long-form interaction of price with every district level: price in its own
-    district, 0 in the others, null everywhere when the price is null."""
+    district, 0 in the others, null everywhere when the price is null.
+
+    The number of rows is that of listings times districts; `sparse_features` in
+    listing_reports keeps each listing's own district alone.
+    """
     df = listing_rows(spark, base_dir)
     geo = load(spark, base_dir, "geocodes", ["mls_num", "display_address"])
     df = df.join(geo, "mls_num", "left").select(*KEYS, L.district_of().alias("district"), L.price().alias("price"))
-    levels = [r[0] for r in df.filter(F.col("district").isNotNull()).select("district").distinct().orderBy("district").limit(max_levels + 1).collect()]
-    if len(levels) > max_levels:
-        raise ValueError(f"more than {max_levels} district levels; raise max_levels to widen the feature set")
-    if not levels:
-        return df.select(*KEYS, F.lit(None).cast("string").alias("level"), F.lit(None).cast("double").alias("value")).limit(0)
-    out = df.withColumn("level", F.explode(F.array(*[F.lit(v) for v in levels])))
+    levels = df.agg(F.array_sort(F.collect_set("district")).alias("levels"))
+    out = df.join(F.broadcast(levels)).select(*KEYS, "district", "price", F.explode("levels").alias("level"))
     value = F.when(F.col("price").isNull(), None).when(F.col("district") == F.col("level"), F.col("price")).otherwise(F.lit(0.0))
     return out.select(*KEYS, "level", value.alias("value"))
 
@@ -282,47 +283,21 @@ def description_tokens(col: str = "description"):
 
 
 def term_screen(spark: SparkSession, base_dir: str, min_count: int = 50, cutoff: float = 1e-8) -> DataFrame:
-    """Description words whose presence shifts the mean sale price (t-test per word,
-    Benjamini-Hochberg over all candidates). One pass builds per-word moments; the
-    'without' group of each word is the corpus total minus its 'with' group."""
-    from hearth.operators.stats import bh_adjust, student_t
-
-    rows = listing_rows(spark, base_dir).select(L.price().alias("price"), "description")
-    rows = rows.filter(F.col("price").isNotNull() & F.col("description").isNotNull())
-    rows = rows.select("price", description_tokens().alias("toks"))
-    totals = rows.agg(F.count(F.lit(1)).alias("n"), F.avg("price").alias("m")).first()
-    n_all, mean_all = totals["n"], totals["m"]
-    if not n_all:
-        return spark.createDataFrame([], "term string, occurrences bigint, n_docs bigint, price_diff double, t double, p_value double, p_adjusted double")
-    centred = rows.withColumn("y", F.col("price") - F.lit(mean_all))
-    corpus = centred.agg(F.sum("y").alias("sy"), F.sum(F.col("y") * F.col("y")).alias("syy")).first()
-    occ = centred.select(F.explode("toks").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("occurrences"))
-    occ = occ.filter((F.col("occurrences") >= min_count) & ~F.col("term").isin(SCREEN_STOPWORDS))
-    docs = centred.select("y", F.explode(F.array_distinct("toks")).alias("term")).groupBy("term").agg(
-        F.count(F.lit(1)).alias("n_docs"), F.sum("y").alias("s1"), F.sum(F.col("y") * F.col("y")).alias("q1")
-    )
-    cand = occ.join(docs, "term").filter((F.col("n_docs") > 50) & (F.col("n_docs") < n_all))
-    n1, n2 = F.col("n_docs"), F.lit(n_all) - F.col("n_docs")
-    s2, q2 = F.lit(corpus["sy"]) - F.col("s1"), F.lit(corpus["syy"]) - F.col("q1")
-    m1, m2 = F.col("s1") / n1, s2 / n2
-    ss1 = F.greatest(F.lit(0.0), F.col("q1") - n1 * m1 * m1)
-    ss2 = F.greatest(F.lit(0.0), q2 - n2 * m2 * m2)
-    test = student_t(n1, m1, ss1, n2, m2, ss2)
-    tested = cand.select("term", "occurrences", "n_docs", (m1 - m2).alias("price_diff"),
-                         test["t"].alias("t"), test["p_value"].alias("p_value"))
-    adjusted = bh_adjust(tested, "p_value")
-    return adjusted.filter(F.col("p_adjusted") < cutoff)
-
-
-def term_flags(spark: SparkSession, base_dir: str, max_terms: int = 2500) -> DataFrame:
-    """Whole-word 0/1 flag of every screened term on every distinct listing row."""
-    terms = [r["term"] for r in term_screen(spark, base_dir).select("term").orderBy("term").limit(max_terms + 1).collect()]
-    if len(terms) > max_terms:
-        raise ValueError(f"more than {max_terms} screened terms; raise max_terms")
+    """Description words whose presence shifts the mean sale price."""
+    rows = listing_rows(spark, base_dir).select(L.price().alias("price"), description_tokens().alias("toks"))
+    return screen_terms(rows, "price", "toks", min_count, cutoff, SCREEN_STOPWORDS)
+
+
+def term_flags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whole-word 0/1 flag of every screened term on every distinct listing row.
+
+    The number of rows is that of listings times terms; `sparse_features` in listing_reports
+    keeps the ones alone.
+    """
+    # one array of all terms, met by every row without a shuffle of the listings
+    terms = term_screen(spark, base_dir).agg(F.array_sort(F.collect_set("term")).alias("terms"))
     rows = listing_rows(spark, base_dir).select(*KEYS, description_tokens().alias("toks"))
-    if not terms:
-        return rows.select(*KEYS, F.lit(None).cast("string").alias("term"), F.lit(0).alias("flag")).limit(0)
-    out = rows.withColumn("term", F.explode(F.array(*[F.lit(t) for t in terms])))
+    out = rows.join(F.broadcast(terms)).select(*KEYS, "toks", F.explode("terms").alias("term"))
     return out.select(*KEYS, "term", F.coalesce(F.array_contains("toks", F.col("term")), F.lit(False)).cast("int").alias("flag"))
 
 

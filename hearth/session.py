@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -73,20 +75,22 @@ def strip_scheme(path: str) -> str:
 
 
 _SHIPPED: set[str] = set()
+_SHIPPING = threading.Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by Python workers (for Arrow-batched operators).
 
     The package is zipped once per application and added with `addPyFile`, which Spark
-    distributes to every executor.
+    distributes to every executor. Threads that fit models side by side may all call this.
     """
-    import zipfile
+    with _SHIPPING:
+        if spark.sparkContext.applicationId not in _SHIPPED:
+            _ship(spark)
 
+
+def _ship(spark: SparkSession) -> None:
     sc = spark.sparkContext
-    app = sc.applicationId
-    if app in _SHIPPED:
-        return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     archive = os.path.join(tempfile.mkdtemp(prefix="hearth-pkg-"), "hearth.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
@@ -96,4 +100,4 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(folder, name)
                     zf.write(full, os.path.join("hearth", os.path.relpath(full, pkg_dir)))
     sc.addPyFile(archive)
-    _SHIPPED.add(app)
+    _SHIPPED.add(sc.applicationId)
