@@ -126,7 +126,8 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes removed from every document since 400 bytes around them recur, with a digest of the rest."""
     return drop_repeats(table(spark, folder, "documents"), length=400).select(
-        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+        F.octet_length("kept").cast("long").alias("n_kept"),
     )
 
 

@@ -36,3 +36,24 @@ def test_a_shared_line_outlives_near_dedup(spark):
     assert [r.doc_id for r in once.collect() if line in r.text] == [9]
     left = {r.doc_id: r.text for r in corpus_pipeline.keep_one_of_each_group(spark, once, "").collect()}
     assert set(left) == {2, 3, 4, 5, 6, 9} and line in left[9]
+
+
+def test_columns_with_clashing_names_keep_their_values(spark, sf_dir):
+    names = ["score", "n_lines", "n_dropped", "id", "version", "component_id"]
+    docs = table(spark, sf_dir, "documents").where("doc_id < 200")
+    docs = docs.withColumns({c: F.concat(F.lit(c), F.coalesce("doc_id", F.lit(0))) for c in names})
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, sf_dir).checkpoint()
+        assert all(r[c] == f"{c}{r.doc_id}" for r in docs.collect() for c in names)
+    assert docs.count() > 50 and corpus_pipeline.pack_sequences(spark, docs, sf_dir).count() >= docs.count()
+
+
+def test_null_ids_pass_and_empty_tables_stay_empty(spark, sf_dir):
+    whole = table(spark, sf_dir, "documents").where("doc_id < 100")
+    docs = whole.withColumn("doc_id", F.when(F.col("doc_id") % 10 > 0, F.col("doc_id")))
+    docs = docs.withColumn("text", F.when(F.col("doc_id") % 9 > 0, F.col("text")))
+    for rows in (docs, whole.limit(0)):
+        left = rows
+        for name, stage in corpus_pipeline.STAGES:
+            left = stage(spark, left, sf_dir).checkpoint()
+        assert (left.count() > 0) == (rows is docs)
