@@ -3,7 +3,10 @@
 Each stage takes (spark, docs, folder), where `folder` holds the tables documents, labels and
 benchmark, and returns a DataFrame. `run` writes every stage's result as Parquet into the
 shared folder and hands the next stage what it reads back, so a lost executor costs one task.
-All stages but the last return the columns of documents.
+All stages but the last return the columns of documents, with the values they came with but for
+shortened texts; further columns may have any name. Null and blank texts are scored, linked and
+packed like any other text, repeated rows like copies; a row without an id keeps all its lines,
+and of a near-duplicate group only rows with ids are dropped. Empty tables stay empty.
 """
 
 from __future__ import annotations
@@ -19,16 +22,27 @@ from hearth.llm.quality import fit_quality, score_quality
 from hearth.llm.simhash import near_duplicates
 
 
+def unused(docs: DataFrame, name: str) -> str:
+    """`name`, lengthened until no column has it."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents that the labelled texts' compression classifier scores at least one half."""
     model = fit_quality(docs, table(spark, folder, "labels"))
-    return score_quality(docs, model, score_col="score").where("score >= 0.5").select(*docs.columns)
+    score = unused(docs, "score")
+    return score_quality(docs, model, score_col=score).where(F.col(score) >= 0.5).select(*docs.columns)
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop lines that five documents or more share, but for one copy; texts and n_chars follow."""
-    kept = drop_shared_lines(docs).select(*docs.columns)
-    return kept.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    # all columns travel in one, so that none is taken for those that the operator adds
+    kept = drop_shared_lines(docs.select("doc_id", "text", F.struct("*").alias("row")))
+    new = {"text": F.col("text"), "n_chars": F.char_length("text").cast(docs.schema["n_chars"].dataType)}
+    return kept.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
