@@ -1,8 +1,10 @@
-"""Text column functions: tokenising, vocabulary lookup, padding and letter counts."""
+"""Text column functions: tokenising, vocabulary lookup, padding and keyword search."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import json
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Punctuation treated as word separators, plus tab and newline; apostrophes stay.
@@ -23,15 +25,19 @@ def strip_ws(text: Column) -> Column:
     return F.regexp_replace(text, r"^\s+|\s+$", "")
 
 
-def lookup_ids(tok: Column, vocab: dict[str, int]) -> Column:
-    """Token ids from a literal vocabulary map (bounded size); unknown tokens dropped."""
-    if not vocab:
-        return F.array().cast("array<int>")
-    pairs = []
-    for word, idx in vocab.items():
-        pairs += [F.lit(word), F.lit(idx)]
-    m = F.create_map(*pairs)
-    return F.filter(F.transform(tok, lambda t: F.try_element_at(m, t)), lambda i: i.isNotNull())
+def lookup_ids(toks: Column, vocabulary: DataFrame, slots: int = 8192) -> Column:
+    """Ids of the tokens found in a vocabulary of (word, index), in their order; others are dropped.
+
+    The vocabulary, of a few thousand words, becomes a constant hash table in the plan: each
+    token looks into the one slot where its word could stand, so nothing is shuffled.
+    """
+    slot = lambda word: F.pmod(F.xxhash64(word), F.lit(slots)).cast("int")
+    table: list[list[dict]] = [[] for _ in range(slots)]
+    for row in vocabulary.select("word", "index", slot(F.col("word")).alias("slot")).collect():
+        table[row["slot"]].append({"w": row["word"], "i": row["index"]})
+    constant = F.from_json(F.lit(json.dumps(table)), "array<array<struct<w:string,i:int>>>")
+    found = F.transform(toks, lambda t: F.get(F.filter(F.get(constant, slot(t)), lambda e: e["w"] == t), F.lit(0))["i"])
+    return F.filter(found, lambda i: i.isNotNull())
 
 
 def pad_tail(ids: Column, length: int) -> Column:
@@ -42,12 +48,6 @@ def pad_tail(ids: Column, length: int) -> Column:
     return F.concat(kept, pad)
 
 
-def letter_count(text: Column, letter: str) -> Column:
-    """Occurrences of a letter in either case; null text counts 0."""
-    removed = F.translate(text, letter.lower() + letter.upper(), "")
-    return F.coalesce(F.length(text) - F.length(removed), F.lit(0))
-
-
 def _self_overlaps(key: str) -> bool:
     return any(key[:i] == key[-i:] for i in range(1, len(key)))
 

@@ -370,7 +370,10 @@ def merge_latest(stored: DataFrame | None, batch: DataFrame) -> tuple[DataFrame,
 
 
 def merge_latest_job(spark: SparkSession, base_dir: str, table_root: str | None = None) -> DataFrame:
-    """Merge the raw listing table, as one batch, into the stored current-listing table."""
+    """Merge the raw listing table, as one batch, into the stored current-listing table.
+
+    Rejected rows go to a table of their batch, which a repeated run replaces.
+    """
     import hashlib
 
     from hearth.session import stable_path
@@ -381,6 +384,6 @@ def merge_latest_job(spark: SparkSession, base_dir: str, table_root: str | None
     stored = read_current(spark, root)
     table, rejects = merge_latest(stored, load(spark, base_dir, "listings_raw"))
     table = table.checkpoint(eager=True)
-    rejects.write.mode("append").parquet(f"{root}_rejects")
+    replace_table(rejects, f"{root}_rejects/{tag}")
     replace_table(table, root)
     return read_current(spark, root)

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from hearth.functions.columns import utc_date
 
-from hearth.functions.text import pad_tail, strip_ws, tokens
+from hearth.functions.text import lookup_ids, pad_tail, strip_ws, tokens
 from hearth.operators.grouped import global_rank
-from hearth.session import shared_dir, stable_path
+from hearth.session import stable_path
 from hearth.sources.store import read_current, replace_table
 from hearth.sources.tables import load
 
@@ -114,23 +114,8 @@ def vocabulary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def encode(posts: DataFrame, vocab: DataFrame) -> DataFrame:
-    """(post_id, flair, ids): each post's in-vocabulary token ids in text order.
-
-    Tokens meet the capped vocabulary (at most a few thousand rows, broadcast) in a
-    hash join, then are gathered back per post in position order; a post's tokens are
-    bounded by its text, so no group grows with the table.
-    """
-    keyed = posts.select("post_id", F.col("tag").alias("flair"), _tokens(posts).alias("_t")).withColumn(
-        "_rid", F.monotonically_increasing_id()
-    )
-    shared_dir(posts.sparkSession)
-    keyed = keyed.checkpoint(eager=True)
-    toks = keyed.select("_rid", F.posexplode("_t").alias("_pos", "word"))
-    hits = toks.join(F.broadcast(vocab.select("word", "index")), "word")
-    gathered = hits.groupBy("_rid").agg(F.array_sort(F.collect_list(F.struct("_pos", "index"))).alias("_h"))
-    out = keyed.join(gathered, "_rid", "left")
-    ids = F.coalesce(F.transform("_h", lambda h: h["index"]), F.array().cast("array<int>"))
-    return out.select("post_id", "flair", ids.alias("ids"))
+    """(post_id, flair, ids): each post's in-vocabulary token ids in text order."""
+    return posts.select("post_id", F.col("tag").alias("flair"), lookup_ids(_tokens(posts), vocab).alias("ids"))
 
 
 def sequences(spark: SparkSession, base_dir: str, length: int = SEQUENCE_LENGTH) -> DataFrame:

@@ -280,19 +280,17 @@ def test_group_quantiles_sort_path_matches_in_memory_path(spark):
 
 
 def test_small_text_and_field_cases(spark):
-    from hearth.functions.text import keyword_context, letter_count, pad_tail
+    from hearth.functions.text import keyword_context, pad_tail
     from hearth.operators.listings import area_stats_typed, typed_fields
 
-    df = spark.createDataFrame([([1, 2], "abcdefghij", "Abba 1!")], "ids array<int>, t string, s string")
+    df = spark.createDataFrame([([1, 2], "abcdefghij")], "ids array<int>, t string")
     row = df.select(
         pad_tail(F.col("ids"), 3).alias("short"),
         pad_tail(F.array(*[F.lit(i) for i in (1, 2, 3, 4)]), 3).alias("long"),
         keyword_context(F.col("t"), ["E"], 2, 1).alias("ctx"),
-        letter_count(F.col("s"), "a").alias("a"),
-        letter_count(F.col("s"), "b").alias("b"),
     ).first()
     assert row["short"] == [1, 2, 0] and row["long"] == [2, 3, 4]
-    assert row["ctx"] == "" and row["a"] == 2 and row["b"] == 2
+    assert row["ctx"] == ""
     lowered = df.select(keyword_context(F.col("t"), ["e"], 2, 1).alias("ctx")).first()["ctx"]
     assert lowered == "cdefg"
     names = ["mls_num", "beds", "baths", "parking", "garage_spaces", "sqft_range", "age", "sqft_calc", "n_rooms"]
