@@ -120,6 +120,7 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
         fingerprint_text(F.col("selected")).alias("fingerprint"),
         fingerprint_text(F.col("edited_selected")).alias("edited_fingerprint"), "near_edited", "near_next",
+        F.col("selected.position").alias("positions"),
     )
 
 

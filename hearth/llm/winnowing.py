@@ -14,17 +14,20 @@ BUCKET_ROWS = 2000
 
 
 LOW = (1 << 31) - 1
+#: Runs of up to 24 non-space characters, and each character of longer ones.
+WORDS = r"(?<!\S)\S{1,24}+(?!\S)|\S"
 
 
 def winnow_keys(text: Column, gram: int = 5, window: int = 6) -> Column:
     """Selected hashes of a text in text order, each one number with its position.
 
-    Words are runs of non-space characters, cut after eight, lower-cased for A-Z. Of every `window`
+    Words are runs of non-space characters, lower-cased for A-Z. Runs of over 24, as in texts written
+    without spaces, count character by character, so that what comes before them moves no cut. Of every `window`
     consecutive hashes of `gram` words the smallest is kept, the rightmost of equal ones. So
     two texts that share gram + window - 1 words in a row share a hash. A text with fewer
     words has one hash; a blank or null one has none.
     """
-    words = F.regexp_extract_all(ascii_lower(F.coalesce(text, F.lit(""))), F.lit(r"\S{1,8}"), F.lit(0))
+    words = F.regexp_extract_all(ascii_lower(F.coalesce(text, F.lit(""))), F.lit(WORDS), F.lit(0))
 
     def ranked(hashes: Column) -> Column:
         # hash first, then the position counted from the end, so that a minimum takes the rightmost tie

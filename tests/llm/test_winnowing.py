@@ -5,12 +5,12 @@ import pytest
 from pyspark.sql import functions as F
 
 import hearth.llm.winnowing as winnowing
-from hearth.llm.winnowing import fingerprint_documents, selected, winnow_keys
+from hearth.llm.winnowing import fingerprint_documents, likeness, selected, winnow_keys
 
 
 def test_selection_follows_the_window_rule(spark):
     rng = random.Random(4)
-    texts = [None, "", " \n", "One", "a b c d e f", "a " * 40, "x" * 100, "É é 🙂 z\tq w e r t"]
+    texts = [None, "", " \n", "One", "a b c d e f", "a " * 40, "x" * 100, "y" * 24, "y" * 25, "É é 🙂 z\tq w e r t"]
     texts += [" ".join(rng.choices("abcdef", k=rng.randint(1, 60))) for _ in range(30)]
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id long, text string")
     # every gram's own hash, from windows of one, gives the reference its values
@@ -19,7 +19,7 @@ def test_selection_follows_the_window_rule(spark):
     ).collect()
     for r in rows:
         hashes = [s["hash"] for s in r["all"]]
-        words = re.findall(r"[^ \t\n\x0b\x0c\r]{1,8}", texts[r.id] or "")
+        words = [w for run in re.findall(r"[^ \t\n\x0b\x0c\r]+", texts[r.id] or "") for w in ([run] if len(run) <= 24 else run)]
         assert [s.position for s in r["all"]] == list(range(max(len(words) - 4, min(1, len(words)))))
         want = []
         for at in range(max(len(hashes) - 5, min(1, len(hashes)))):
@@ -48,3 +48,14 @@ def test_every_text_meets_the_next_by_falling_id(spark, monkeypatch, bucket):
     alone = fingerprint_documents(frame.limit(1)).first()
     assert alone.near_next == 1.0
     assert fingerprint_documents(frame.limit(0)).collect() == []
+
+
+def test_one_more_character_leaves_the_fingerprint_alike(spark):
+    rng = random.Random(8)
+    signs = [chr(rng.randrange(0x4E00, 0x9FFF)) for _ in range(4000)]
+    texts = [("".join(signs), "one"), (" ".join(signs), "two"), ("".join(rng.choices("abcdefgh", k=3000)), "three")]
+    docs = spark.createDataFrame(texts, "text string, name string")
+    keys = winnow_keys(F.col("text"))
+    for before in ("x", "x "):
+        near = docs.select(likeness(keys, winnow_keys(F.concat(F.lit(before), "text"))).alias("near"), likeness(keys, keys).alias("same"))
+        assert all(r.near > 0.99 and r.same == 1 for r in near.collect())
