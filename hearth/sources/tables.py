@@ -58,6 +58,10 @@ SCHEMAS: dict[str, T.StructType] = {
         ("request_id", L), ("person_a", L), ("person_b", L), ("work_day", DATE), ("minutes", I),
     ),
     "weighted_values": _schema(("obs_id", L), ("series", S), ("val", D), ("wgt", D)),
+    "area_pages": _schema(("page_id", L), ("url", S), ("fetched_at", TS_NTZ), ("html", S)),
+    "listing_fixes": _schema(
+        ("fix_id", L), ("mls_num", S), ("field", S), ("action", S), ("new_value", S), ("entered_at", TS_NTZ),
+    ),
     "scraped_pages": _schema(
         ("page_id", L), ("url", S), ("kind", S), ("fetched_at", TS_NTZ), ("html", S),
     ),
