@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,14 +31,16 @@ def count_tokens(text: Column, tokenizer: str, spark: SparkSession) -> Column:
 class TokenRollup:
     """Additive token totals by source, language and tokenizer version, kept as signed entries.
 
-    A batch is a folder `batch=<id>` of entries (doc_id, source, lang, tokenizer, sign, tokens).
-    A new or revised count takes back the document's standing entry and adds the new one; a
-    delete only takes back. The sign is also the number of documents an entry stands for. Totals are sums of sign * tokens over committed batches. A batch
-    counts once its writer has left the _SUCCESS mark; committing it again changes nothing,
-    and a half-written batch is ignored and written anew under another attempt.
+    A batch is a folder `batch=<id>` of entries (doc_id, source, lang, tokenizer, sign, tokens)
+    and of changes, their sums for each group. A new or revised count takes back the document's
+    standing entry and adds the new one; a delete only takes back. The sign is also the number of
+    documents an entry stands for. Totals add up the changes, a few rows for each batch, and never
+    read entries. A batch counts once its changes carry Spark's _SUCCESS mark; committing it again
+    changes nothing, and a half-written batch is ignored and written anew under another attempt.
     """
 
     SCHEMA = "doc_id long, source string, lang string, tokenizer string, sign int, tokens long"
+    CHANGES = "source string, lang string, tokenizer string, documents long, tokens long"
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder.rstrip("/")
@@ -45,15 +49,16 @@ class TokenRollup:
         jvm = self.spark.sparkContext._jvm
         root = jvm.org.apache.hadoop.fs.Path(self.folder)
         fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        marks = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{self.folder}/*/*/_SUCCESS")) or []
-        folders = sorted(str(m.getPath().getParent()) for m in marks)
+        marks = fs.globStatus(jvm.org.apache.hadoop.fs.Path(f"{self.folder}/*/*/changes/_SUCCESS")) or []
+        folders = sorted(str(m.getPath().getParent().getParent()) for m in marks)
         return {f.split("/")[-2].removeprefix("batch="): f for f in reversed(folders)}
 
+    def _read(self, part: str, schema: str) -> DataFrame:
+        paths = [f"{folder}/{part}" for folder in sorted(self._committed().values())]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
     def entries(self) -> DataFrame:
-        paths = sorted(self._committed().values())
-        if not paths:
-            return self.spark.createDataFrame([], self.SCHEMA)
-        return self.spark.read.schema(self.SCHEMA).parquet(*paths)
+        return self._read("entries", self.SCHEMA)
 
     def commit(self, batch_id: str, changes: DataFrame) -> bool:
         """Apply changes (doc_id, source, lang, tokenizer, tokens) once; null tokens delete.
@@ -77,14 +82,16 @@ class TokenRollup:
         same = [F.col("h." + c).eqNullSafe(F.col("c." + c)) for c in key]
         back = held.alias("h").join(latest.select(*key).alias("c"), same, "left_semi").withColumn("sign", -F.col("sign"))
         columns = ["doc_id", *GROUP, F.col("sign").cast("int").alias("sign"), "tokens"]
-        attempt = self.spark.range(1).select(F.expr("uuid()")).first()[0]
-        new.select(*columns).unionByName(back.select(*columns)).unionByName(nameless.select(*columns)).write.parquet(
-            f"{self.folder}/batch={batch_id}/{attempt}"
-        )
+        folder = f"{self.folder}/batch={batch_id}/{uuid.uuid4()}"
+        new.select(*columns).unionByName(back.select(*columns)).unionByName(nameless.select(*columns)).write.parquet(f"{folder}/entries")
+        written = self.spark.read.schema(self.SCHEMA).parquet(f"{folder}/entries")
+        written.groupBy(*GROUP).agg(
+            F.sum("sign").alias("documents"), F.sum(F.col("sign") * F.col("tokens")).alias("tokens")
+        ).write.parquet(f"{folder}/changes")
         return True
 
     def totals(self) -> DataFrame:
         """Documents and tokens per source, language and tokenizer; groups that emptied are left out."""
-        return self.entries().groupBy(*GROUP).agg(
-            F.sum("sign").alias("documents"), F.sum(F.col("sign") * F.col("tokens")).alias("tokens")
+        return self._read("changes", self.CHANGES).groupBy(*GROUP).agg(
+            F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens")
         ).where("documents != 0")

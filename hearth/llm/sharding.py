@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 
 from hearth.llm.common import cut_lineage
 
-#: Ranges aim at this size, so that ranking one of them fits a task at any input size.
+#: Ranges aim at this size, until there are MOST_RANGES of them; from then on they grow with the
+#: input, so that what the driver holds, a few rows and sampled keys a range, stays bounded.
+#: Ranking a range needs ids and sizes alone, not texts.
 RANGE_BYTES = 64 << 20
+MOST_RANGES = 65_536
 #: Fewest ranges per shard; more ranges make the shards' sizes more equal.
 RANGES_PER_SHARD = 64
 #: Expected sampled keys per range.
@@ -99,7 +102,7 @@ def assign_shards(
         F.crc32(data).alias("crc"), F.xxhash64(data).alias("key"),
     ))
     total = rows.agg(F.sum("size")).first()[0] or 0
-    ranges = max(shards * RANGES_PER_SHARD, -(-total // RANGE_BYTES))
+    ranges = max(shards * RANGES_PER_SHARD, min(MOST_RANGES, -(-total // RANGE_BYTES)))
     mean = total / ranges
     # each holds twice a range's size, so they are fewer than half the ranges
     large = rows.groupBy("key").agg(F.sum("size").alias("bytes")).where(F.col("bytes") > 2 * mean)

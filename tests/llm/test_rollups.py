@@ -17,13 +17,16 @@ def test_totals_follow_inserts_recounts_deletes_and_retries(spark, tmp_path):
     assert rollup.commit("two", spark.createDataFrame(second, ROW))
     # a writer that was cut off leaves no mark, so its entries don't count
     half = rollup.folder + "/batch=three/attempt"
-    spark.createDataFrame([(8, "a", "en", "v1", 1, 99)], TokenRollup.SCHEMA).write.parquet(half)
-    os.remove(half + "/_SUCCESS")
+    spark.createDataFrame([(8, "a", "en", "v1", 1, 99)], TokenRollup.SCHEMA).write.parquet(half + "/entries")
+    spark.createDataFrame([("a", "en", "v1", 1, 99)], TokenRollup.CHANGES).write.parquet(half + "/changes")
+    os.remove(half + "/changes/_SUCCESS")
     got = sorted((tuple(r) for r in rollup.totals().collect()), key=str)
     want = [("a", "en", "v1", 1, 10), ("a", "en", "v2", 1, 12), ("c", "en", "v1", 1, 6), (None, None, None, 1, 1)]
     assert got == sorted(want, key=str)
     assert rollup.commit("three", spark.createDataFrame([(8, "a", "en", "v1", 4)], ROW))
     assert ("a", "en", "v1", 2, 14) in [tuple(r) for r in rollup.totals().collect()]
+    # totals come from the changes of each batch, a row for each group
+    assert len(rollup.totals().inputFiles()) > 0 and all("/changes/" in f for f in rollup.totals().inputFiles())
 
 
 def test_rows_without_an_id_count_one_by_one(spark, tmp_path):
