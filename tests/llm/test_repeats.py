@@ -42,6 +42,19 @@ def test_removed_bytes_match_a_direct_search(spark, monkeypatch, group_rows):
     assert drop_repeats(frame.limit(0)).collect() == []
 
 
+def test_copied_passages_around_the_length_limit(spark):
+    """Passages of 50 words and more, some shorter and some longer than 400 bytes, copied into other texts."""
+    rng = random.Random(12)
+    words = lambda n: " ".join("".join(rng.choices("abcdefgh", k=rng.randint(3, 9))) for _ in range(n))
+    passages = [words(n) for n in (50, 52, 55, 60, 70, 90, 120)] + [words(200)[:n] for n in (399, 400, 401)]
+    assert min(map(len, passages)) < 400 < max(map(len, passages))
+    texts = [f"{words(rng.randint(0, 40))} {p} {words(rng.randint(0, 40))}" for p in passages for _ in range(3)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in drop_repeats(frame, length=400).collect()}
+    assert got == dict(enumerate(plain(texts, 400)))
+    assert {i // 3 for i, r in got.items() if r[2]} == {i for i, p in enumerate(passages) if len(p) >= 398}
+
+
 def test_anchors_cover_every_window_across_blocks(monkeypatch):
     monkeypatch.setattr(repeats, "BLOCK", 64)
     repeats._powers.cache_clear()
