@@ -1,12 +1,11 @@
-"""General cleaning operators: binning, cell patches and the choice of a simple model
-setting within a score tolerance."""
+"""General cleaning operators: binning and cell patches."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -34,15 +33,3 @@ def apply_patches(df: DataFrame, patches: DataFrame, key: str, columns: Sequence
     return out.withColumns({
         c: F.when(F.coalesce(F.col(f"{c}__set"), F.lit(False)), F.col(f"{c}__patch")).otherwise(F.col(c)) for c in columns
     }).drop(*[f"{c}__patch" for c in columns], *[f"{c}__set" for c in columns])
-
-
-def select_within_std(results: DataFrame, score: str, std: str, simplicity: Sequence[Column], n_std: float = 0.5,
-                      higher_is_better: bool = True) -> DataFrame:
-    """The simplest setting whose score is within n standard deviations of the best."""
-    best = results.orderBy(F.col(score).desc() if higher_is_better else F.col(score).asc()).limit(1)
-    row = best.first()
-    if row is None:
-        return best
-    bound = row[score] - n_std * row[std] if higher_is_better else row[score] + n_std * row[std]
-    ok = F.col(score) >= bound if higher_is_better else F.col(score) <= bound
-    return results.filter(ok).orderBy(*simplicity).limit(1)

@@ -113,14 +113,12 @@ def test_ticket_group_small_case(spark):
     assert got == {1: (10.0, 1), 2: (10.0, 1), 3: (10.0, 1), 4: (9.0, 0)}
 
 
-def test_cut_and_simplest_setting(spark):
-    from hearth.operators.clean import cut, select_within_std
+def test_cut(spark):
+    from hearth.operators.clean import cut
 
     df = spark.createDataFrame([(0.0,), (20.0,), (20.5,), (60.0,), (79.0,), (None,)], "age double")
     got = [r["b"] for r in cut(df, "age", 20, "b").orderBy(F.asc_nulls_last("age")).collect()]
     assert got == [None, 1, 2, 3, None, None]
-    res = spark.createDataFrame([(1, 0.80, 0.02), (3, 0.81, 0.02), (7, 0.70, 0.01)], "depth int, score double, sd double")
-    assert select_within_std(res, "score", "sd", [F.col("depth")]).first()["depth"] == 1
 
 
 def test_apply_patches_sets_null_and_values(spark):
