@@ -39,10 +39,11 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop lines that five documents or more share, but for one copy; texts and n_chars follow."""
-    # all columns travel in one, so that none is taken for those that the operator adds
-    kept = drop_shared_lines(docs.select("doc_id", "text", F.struct("*").alias("row")))
+    # all other columns travel in one, so that none is taken for those that the operator adds
+    others = F.struct(*[c for c in docs.columns if c != "text"]).alias("row")
+    kept = drop_shared_lines(docs.select("doc_id", "text", others))
     new = {"text": F.col("text"), "n_chars": F.char_length("text").cast(docs.schema["n_chars"].dataType)}
-    return kept.select(*[new.get(c, F.col("row")[c]).alias(c) for c in docs.columns])
+    return kept.select(*[new[c].alias(c) if c in new else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
