@@ -62,6 +62,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "listing_fixes": _schema(
         ("fix_id", L), ("mls_num", S), ("field", S), ("action", S), ("new_value", S), ("entered_at", TS_NTZ),
     ),
+    "stored_files": _schema(("file_id", L), ("path", S), ("content", S)),
     "scraped_pages": _schema(
         ("page_id", L), ("url", S), ("kind", S), ("fetched_at", TS_NTZ), ("html", S),
     ),
