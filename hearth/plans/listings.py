@@ -355,35 +355,28 @@ def latest_per_listing(df: DataFrame) -> DataFrame:
     return best.select("_r.*")
 
 
-def merge_latest(stored: DataFrame | None, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Merge a batch into the stored table; returns (new table, rejected rows).
-
-    Rows whose scrape date is not a valid date are rejected. The merge keeps the
-    latest row per listing number, so re-merging a batch changes nothing and batches
-    may arrive in any order or split.
-    """
+def split_scrape(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Latest row per listing number of a scrape, and the rows whose scrape date is not a valid date."""
     valid = F.try_to_date(F.col("date_scraped"), "yyyy-MM-dd").isNotNull()
-    rejects = batch.filter(~F.coalesce(valid, F.lit(False)))
-    good = batch.filter(valid)
-    combined = good if stored is None else stored.unionByName(good)
-    return latest_per_listing(combined), rejects
+    return latest_per_listing(batch.filter(valid)), batch.filter(~valid)
 
 
 def merge_latest_job(spark: SparkSession, base_dir: str, table_root: str | None = None) -> DataFrame:
-    """Merge the raw listing table, as one batch, into the stored current-listing table.
+    """Merge the raw listing table, as one batch, into the stored listings and return the current ones.
 
-    Rejected rows go to a table of their batch, which a repeated run replaces.
+    A batch appends its own latest rows and leaves older files alone; reading keeps the latest row
+    per listing number. So batches may arrive in any order or split, and one that runs again
+    changes nothing. Rejected rows go to a table of their batch, which a repeated run replaces.
     """
     import hashlib
 
     from hearth.session import stable_path
-    from hearth.sources.store import read_current, replace_table
+    from hearth.sources.store import replace_table
+    from hearth.sources.tables import LISTINGS_RAW
 
     tag = hashlib.sha1(base_dir.encode()).hexdigest()[:10]
     root = table_root or stable_path(spark, f"listings_latest-{tag}")
-    stored = read_current(spark, root)
-    table, rejects = merge_latest(stored, load(spark, base_dir, "listings_raw"))
-    table = table.checkpoint(eager=True)
+    rows, rejects = split_scrape(load(spark, base_dir, "listings_raw"))
     replace_table(rejects, f"{root}_rejects/{tag}")
-    replace_table(table, root)
-    return read_current(spark, root)
+    rows.write.mode("append").parquet(f"{root}/scrapes")
+    return latest_per_listing(spark.read.schema(LISTINGS_RAW).parquet(f"{root}/scrapes"))

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.functions.text import tokens
@@ -16,37 +16,48 @@ from hearth.session import shared_dir, stable_path
 from hearth.sources.store import replace_table
 
 
+def post_words(df: DataFrame) -> Column:
+    """Words of title and body; of the title alone if there is no body."""
+    return F.coalesce(tokens(full_text(df)), tokens(F.col("title")))
+
+
 def verdict_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     posts = verdict_posts(spark, base_dir)
     label = F.create_map(*[F.lit(x) for kv in TWO_CLASS.items() for x in kv])[F.col("tag")]
-    return posts.select(
-        "post_id", label.alias("label_text"),
-        F.coalesce(tokens(full_text(posts)), tokens(F.col("title"))).alias("words"),
-    )
+    return posts.select("post_id", label.alias("label_text"), post_words(posts).alias("words"))
 
 
-def scored_verdicts(spark: SparkSession, base_dir: str, seed: int = 3) -> tuple[DataFrame, DataFrame]:
-    """Training posts, and held-out posts with the predicted label and P(wrong).
+def fit_verdicts(train: DataFrame, least_posts: int = 5) -> PipelineModel:
+    """An L2 logistic regression on a binary bag of the words found in `least_posts` training posts or more.
 
-    A binary bag of all words of the training posts enters an L2 logistic regression.
+    Rarer words fit the few posts that hold them and mislead on others. If all words are rarer, all count.
     """
-    shared_dir(spark)
-    rows = hash_split(verdict_rows(spark, base_dir), "post_id", 0.25, seed).checkpoint(eager=True)
-    train, test = rows.filter(F.col("split") == "train"), rows.filter(F.col("split") == "test")
-    words = train.select(F.explode("words").alias("word")).distinct().count()
-    pipe = Pipeline(stages=[
+    found = train.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
+    sizes = found.agg(F.count(F.lit(1)).alias("all"), F.count_if(F.col("count") >= least_posts).alias("common")).first()
+    return Pipeline(stages=[
         StringIndexer(inputCol="label_text", outputCol="label", stringOrderType="alphabetAsc"),
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=max(words, 1), binary=True),
+        CountVectorizer(inputCol="words", outputCol="features", vocabSize=max(sizes["common"] or sizes["all"], 1),
+                        minDF=float(least_posts if sizes["common"] else 1), binary=True),
         LogisticRegression(regParam=0.05, elasticNetParam=0.0, maxIter=100),
-    ])
-    model = pipe.fit(train)
+    ]).fit(train)
+
+
+def prob_wrong(model: PipelineModel) -> Column:
+    """Probability of the label 'wrong' in what the model's transform returns."""
     labels = model.stages[0].labels
-    wrong = labels.index("wrong") if "wrong" in labels else 1
-    pred = model.transform(test.withColumn("label_text", F.col("label_text")))
-    names = F.create_map(*[F.lit(x) for i, v in enumerate(labels) for x in (float(i), v)])
-    out = pred.select(
+    return vector_to_array("probability")[labels.index("wrong") if "wrong" in labels else 1]
+
+
+def scored_verdicts(spark: SparkSession, base_dir: str, seed: int = 3) -> tuple[DataFrame, DataFrame]:
+    """Training posts, and held-out posts with the predicted label and P(wrong)."""
+    shared_dir(spark)
+    rows = hash_split(verdict_rows(spark, base_dir), "post_id", 0.25, seed).checkpoint(eager=True)
+    train, test = rows.filter(F.col("split") == "train"), rows.filter(F.col("split") == "test")
+    model = fit_verdicts(train)
+    names = F.create_map(*[F.lit(x) for i, v in enumerate(model.stages[0].labels) for x in (float(i), v)])
+    out = model.transform(test).select(
         "post_id", F.col("label_text").alias("actual"), names[F.col("prediction")].alias("predicted"),
-        vector_to_array("probability")[wrong].alias("prob_wrong"),
+        prob_wrong(model).alias("prob_wrong"),
     ).checkpoint(eager=True)
     return train, out
 

@@ -17,6 +17,8 @@ from hearth.sources.store import merge_into_partitions, read_partitioned
 from hearth.sources.tables import SCHEMAS
 
 POST_COLUMNS = ["post_id", "forum", "created", "fetched_at", "title", "text", "tag"]
+VERSIONS = ("post_id string, feed string, fetched_at timestamp, flair_raw string, created timestamp, text string, "
+            "tag string, forum string, title string")
 
 
 def post_stream(spark: SparkSession, source_dir: str, glob: str = "posts*.parquet", files_per_batch: int = 1) -> DataFrame:
@@ -29,7 +31,7 @@ def post_stream(spark: SparkSession, source_dir: str, glob: str = "posts*.parque
     )
 
 
-def _versioned(df: DataFrame) -> DataFrame:
+def versioned(df: DataFrame) -> DataFrame:
     """Normalised rows plus the fields that decide which version of a post is latest."""
     return df.select(
         "post_id", "feed", "fetched_at", F.col("link_flair_text").alias("flair_raw"),
@@ -49,28 +51,31 @@ def latest_per_post(rows: DataFrame) -> DataFrame:
     return best.select("_r.*")
 
 
-def upsert_latest(spark: SparkSession, source_dir: str, table_root: str, checkpoint: str,
-                  glob: str = "posts*.parquet", files_per_batch: int = 1, buckets: int = 64) -> DataFrame:
-    """Stream posts into a stored table holding the latest version of each post.
-
-    The table is split into `buckets` partitions by a hash of post_id. Each micro-batch
-    is reduced to its latest rows and merged only into the buckets it touches; the merge
-    keeps the greatest version, so a replayed batch changes nothing and no row is lost
-    or applied twice.
-    """
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        fresh = latest_per_post(_versioned(batch)).withColumn("bucket", F.pmod(F.xxhash64("post_id"), F.lit(buckets)))
-        merge_into_partitions(fresh, table_root, "bucket", latest_per_post, batch_id)
+def append_batches(stream: DataFrame, table_root: str, checkpoint: str, rows) -> None:
+    """Append `rows` of every waiting micro-batch to a stored table, from where the last run stopped."""
+    def append(batch: DataFrame, batch_id: int) -> None:
+        rows(batch).write.mode("append").parquet(table_root)
 
     query = (
-        post_stream(spark, source_dir, glob, files_per_batch).writeStream
-        .foreachBatch(merge)
+        stream.writeStream.foreachBatch(append)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return read_partitioned(spark, table_root).select(*POST_COLUMNS)
+
+
+def upsert_latest(spark: SparkSession, source_dir: str, table_root: str, checkpoint: str,
+                  glob: str = "posts*.parquet", files_per_batch: int = 1) -> DataFrame:
+    """Stream posts into a stored table and return the latest version of each post.
+
+    A batch appends its own latest versions and leaves older files alone; reading keeps the
+    greatest version of every post. So a batch that runs twice changes nothing, and the cost of
+    a batch depends on its size, not on that of the table.
+    """
+    append_batches(post_stream(spark, source_dir, glob, files_per_batch), table_root, checkpoint,
+                   lambda batch: latest_per_post(versioned(batch)))
+    return latest_per_post(spark.read.schema(VERSIONS).parquet(table_root)).select(*POST_COLUMNS)
 
 
 def verdict_pulls(rows: DataFrame) -> DataFrame:
@@ -99,17 +104,7 @@ def verdict_history(spark: SparkSession, source_dir: str, table_root: str, check
     So a batch that runs twice, or half and then again, changes nothing, late pulls take
     their place by time, and no batch rewrites what is stored.
     """
-    def append(batch: DataFrame, batch_id: int) -> None:
-        verdict_pulls(batch).write.mode("append").parquet(table_root)
-
-    query = (
-        post_stream(spark, source_dir, glob, files_per_batch).writeStream
-        .foreachBatch(append)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    append_batches(post_stream(spark, source_dir, glob, files_per_batch), table_root, checkpoint, verdict_pulls)
     stored = "post_id string, fetched_at timestamp, feed string, link_flair_text string"
     return verdict_periods(spark.read.schema(stored).parquet(table_root))
 
