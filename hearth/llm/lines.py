@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from functools import reduce
+import uuid
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.llm.common import ASCII_SPACE, ascii_lower, stored
+from hearth.session import output_path
+from hearth.sources.store import read_current, replace_table
 
 KEY = ["h1", "h2"]
 SCHEMA = "h1 long, h2 long, docs long, keep_id long"
@@ -20,15 +22,29 @@ class LineRuns:
     A run has one row per line: two hashes, the number of documents that hold it and the
     largest id among them. Adding a batch writes one small run and rewrites others only when
     `fan_in` of them have gathered on a level, so a line is rewritten once per level.
-    Runs are written to new folders of the shared directory and never changed.
+    Runs are written to new folders under `root` and never changed. A small table beside them
+    names the runs of each level and is replaced in one step after each batch, so a later job
+    that opens the same root goes on from the last complete batch. Without a root, the store
+    gets a folder of its own.
     """
 
-    def __init__(self, spark: SparkSession, fan_in: int = 4):
-        self.spark, self.fan_in, self.levels = spark, fan_in, [[]]
+    def __init__(self, spark: SparkSession, root: str | None = None, fan_in: int = 4):
+        self.spark, self.fan_in = spark, fan_in
+        self.root = (root or output_path(spark, "line-runs")).rstrip("/")
+        saved = read_current(spark, f"{self.root}/levels")
+        rows = [] if saved is None else saved.orderBy("level", "place").collect()
+        self.levels = [[r["run"] for r in rows if r["level"] == depth] for depth in range(rows[-1]["level"] + 1 if rows else 1)]
 
-    def _write(self, lines: DataFrame) -> DataFrame:
-        run = lines.groupBy(*KEY).agg(F.sum("docs").alias("docs"), F.max("keep_id").alias("keep_id"))
-        return stored(run.sortWithinPartitions(*KEY), "line-run")
+    def _write(self, lines: DataFrame) -> str:
+        run = f"run-{uuid.uuid4().hex}"
+        totals = lines.groupBy(*KEY).agg(F.sum("docs").alias("docs"), F.max("keep_id").alias("keep_id"))
+        totals.sortWithinPartitions(*KEY).write.parquet(f"{self.root}/{run}")
+        return run
+
+    def _read(self, runs: list[str]) -> DataFrame:
+        if not runs:
+            return self.spark.createDataFrame([], SCHEMA)
+        return self.spark.read.schema(SCHEMA).parquet(*[f"{self.root}/{run}" for run in runs])
 
     def add(self, lines: DataFrame) -> None:
         """Add a batch of (h1, h2, docs, keep_id) whose documents are in no earlier batch."""
@@ -38,8 +54,11 @@ class LineRuns:
                 break
             if depth + 1 == len(self.levels):
                 self.levels.append([])
-            self.levels[depth + 1].append(self._write(reduce(DataFrame.unionByName, runs)))
+            self.levels[depth + 1].append(self._write(self._read(runs)))
             self.levels[depth] = []
+        rows = [(depth, place, run) for depth, runs in enumerate(self.levels) for place, run in enumerate(runs)]
+        named = self.spark.createDataFrame(rows, "level int, place int, run string")
+        replace_table(named.coalesce(1), f"{self.root}/levels")
 
     def not_common(self, lines: DataFrame, min_docs: int) -> DataFrame:
         """Lines that fewer than `min_docs` documents of the runs hold: a merge anti-join."""
@@ -47,8 +66,7 @@ class LineRuns:
 
     def common(self, min_docs: int) -> DataFrame:
         """Lines held by at least `min_docs` documents over all runs."""
-        runs = [r for level in self.levels for r in level] or [self.spark.createDataFrame([], SCHEMA)]
-        counts = reduce(DataFrame.unionByName, runs).groupBy(*KEY).agg(
+        counts = self._read([run for level in self.levels for run in level]).groupBy(*KEY).agg(
             F.sum("docs").alias("docs"), F.max("keep_id").alias("keep_id")
         )
         return counts.where(F.col("docs") >= min_docs)
