@@ -49,11 +49,11 @@ def prob_wrong(model: PipelineModel) -> Column:
 
 
 def scored_verdicts(spark: SparkSession, base_dir: str, seed: int = 3) -> tuple[DataFrame, DataFrame]:
-    """Training posts, and held-out posts with the predicted label and P(wrong)."""
+    """Training posts, and held-out posts with the predicted label and P(wrong), by all words of the training posts."""
     shared_dir(spark)
     rows = hash_split(verdict_rows(spark, base_dir), "post_id", 0.25, seed).checkpoint(eager=True)
     train, test = rows.filter(F.col("split") == "train"), rows.filter(F.col("split") == "test")
-    model = fit_verdicts(train)
+    model = fit_verdicts(train, least_posts=1)
     names = F.create_map(*[F.lit(x) for i, v in enumerate(model.stages[0].labels) for x in (float(i), v)])
     out = model.transform(test).select(
         "post_id", F.col("label_text").alias("actual"), names[F.col("prediction")].alias("predicted"),
