@@ -180,7 +180,8 @@ def _best(slabs: DataFrame, anchors: DataFrame, scale: float, same_label: bool,
     )
     everywhere = packed.select(F.struct("*").alias("tree"), F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
     dealt = slabs.select(F.struct("*").alias("slab"), F.pmod(F.xxhash64("ids"), F.lit(parts)).cast("int").alias("part"))
-    met = dealt.join(everywhere, "part").select("slab", "tree").mapInArrow(compare, "anchor long, window int, id long, score long")
+    # a tree's row is far larger than Spark's estimate, so a broadcast of all of them could fill the driver
+    met = dealt.repartition(parts, "part").join(everywhere.hint("merge"), "part").select("slab", "tree").mapInArrow(compare, "anchor long, window int, id long, score long")
     order = Window.partitionBy("anchor", "window").orderBy(F.desc("score"), "id")
     return met.withColumn("place", F.row_number().over(order)).where(F.col("place") <= count)
 

@@ -67,3 +67,9 @@ def test_near_vectors_lean_on_a_scored_one():
     scored = owner == np.arange(8)
     assert scored.sum() == 4 and (distance[~scored] == 20).all() and not distance[scored].any()
     assert negatives.REACH * 1000 > 20
+
+
+def test_anchors_are_never_broadcast(spark):
+    found = hard_negatives(spark.createDataFrame(rows_of(4, 60), SCHEMA), F.col("vec_id") % 10 == 0)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "strategy=merge" in plan
