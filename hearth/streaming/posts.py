@@ -17,16 +17,19 @@ from hearth.sources.store import merge_into_partitions, read_partitioned
 from hearth.sources.tables import SCHEMAS
 
 POST_COLUMNS = ["post_id", "forum", "created", "fetched_at", "title", "text", "tag"]
+#: Files of a stored table that are read at once; each batch costs some seconds, whatever its size.
+TABLE_FILES = 64
 VERSIONS = ("post_id string, feed string, fetched_at timestamp, flair_raw string, created timestamp, text string, "
             "tag string, forum string, title string")
 
 
 def post_stream(spark: SparkSession, source_dir: str, glob: str = "posts*.parquet", files_per_batch: int = 1) -> DataFrame:
+    """Posts of all files in `source_dir` that match `glob`, and of all files inside folders that match it."""
     return (
         spark.readStream.schema(SCHEMAS["posts"])
-        .option("pathGlobFilter", glob)
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source_dir)
+        # braces make any name a pattern; a plain path would have to be a folder
+        .parquet(f"{source_dir.rstrip('/')}/{{{glob}}}")
         .withColumn("fetched_at", F.col("fetched_at").cast("timestamp"))
     )
 
@@ -150,15 +153,15 @@ def daily_distinct_counts(spark: SparkSession, source_dir: str, table_root: str,
 def stream_upsert_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the stored post table into a fresh upserted table and return it."""
     return upsert_latest(spark, base_dir, output_path(spark, "posts_latest"), output_path(spark, "posts_latest_ckpt"),
-                         glob="posts.parquet")
+                         glob="posts.parquet", files_per_batch=TABLE_FILES)
 
 
 def daily_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return daily_distinct_counts(spark, base_dir, output_path(spark, "posts_daily"), output_path(spark, "posts_daily_ckpt"),
-                                 glob="posts.parquet")
+                                 glob="posts.parquet", files_per_batch=TABLE_FILES)
 
 
 def verdict_history_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the stored post table into a fresh verdict history and return its periods."""
     return verdict_history(spark, base_dir, output_path(spark, "post_verdicts"), output_path(spark, "post_verdicts_ckpt"),
-                           glob="posts.parquet")
+                           glob="posts.parquet", files_per_batch=TABLE_FILES)

@@ -22,6 +22,18 @@ def _split_posts(sf_dir, folder, parts):
     return paths
 
 
+def _folder_of_parts(sf_dir, tmp_path):
+    """The stored tables with posts.parquet as a folder of several files, as Spark writes tables."""
+    (tmp_path / "posts.parquet").mkdir()
+    _split_posts(sf_dir, str(tmp_path / "posts.parquet"), 3)
+    return str(tmp_path)
+
+
+def test_daily_counts_of_a_table_in_several_files(spark, sf_dir, tmp_path):
+    out = S.daily_counts_job(spark, _folder_of_parts(sf_dir, tmp_path))
+    assert_same(out, duck(sf_dir), sql.DISTINCT_POSTS_PER_FORUM_AND_DAY)
+
+
 def test_upsert_survives_restart(spark, sf_dir, tmp_path):
     src = tmp_path / "incoming"
     src.mkdir()
