@@ -34,6 +34,10 @@ def test_daily_counts_of_a_table_in_several_files(spark, sf_dir, tmp_path):
     assert_same(out, duck(sf_dir), sql.DISTINCT_POSTS_PER_FORUM_AND_DAY)
 
 
+def test_upsert_of_a_table_in_several_files(spark, sf_dir, tmp_path):
+    assert_same(S.stream_upsert_job(spark, _folder_of_parts(sf_dir, tmp_path)), duck(sf_dir), sql.LATEST_VERSION_PER_POST)
+
+
 def test_upsert_survives_restart(spark, sf_dir, tmp_path):
     src = tmp_path / "incoming"
     src.mkdir()
