@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hearth.plans.post_models import fit_verdicts, post_words, prob_wrong, verdict_rows
 from hearth.plans.posts import MAIN_FORUM
 from hearth.session import output_path
-from hearth.streaming.posts import VERSIONS, append_batches, latest_per_post, post_stream, versioned
+from hearth.streaming.posts import TABLE_FILES, VERSIONS, append_batches, latest_per_post, post_stream, versioned
 
 
 def forecast_verdicts(spark: SparkSession, source_dir: str, model_path: str, table_root: str, checkpoint: str,
@@ -40,4 +40,4 @@ def verdict_forecast_job(spark: SparkSession, base_dir: str) -> DataFrame:
     model_path = output_path(spark, "verdict_model")
     fit_verdicts(verdict_rows(spark, base_dir).checkpoint()).save(model_path)
     return forecast_verdicts(spark, base_dir, model_path, output_path(spark, "post_forecasts"),
-                             output_path(spark, "post_forecasts_ckpt"), glob="posts.parquet")
+                             output_path(spark, "post_forecasts_ckpt"), glob="posts.parquet", files_per_batch=TABLE_FILES)

@@ -59,3 +59,14 @@ def test_splits_restarts_and_repeats_change_nothing(spark, sf_dir, tmp_path):
     latest = spark.read.parquet(str(whole)).groupBy("post_id").agg(F.max_by("link_flair_text", F.struct(
         "fetched_at", "feed", "link_flair_text")).alias("flair"), F.first("forum").alias("forum"))
     assert {r[0] for r in want} == {r[0] for r in latest.where("flair is null and forum = 'am_i_wrong_here'").collect()}
+
+
+def test_a_table_in_several_files_gives_the_same_posts(spark, sf_dir, tmp_path):
+    posts, folder = pq.read_table(os.path.join(sf_dir, "posts.parquet")), tmp_path / "posts.parquet"
+    folder.mkdir()
+    half = posts.num_rows // 2
+    pq.write_table(posts.slice(0, half), folder / "part-0.parquet")
+    pq.write_table(posts.slice(half), folder / "part-1.parquet")
+    ids = lambda source: {r.post_id for r in forecasts.verdict_forecast_job(spark, str(source)).collect()}
+    found = ids(tmp_path)
+    assert found and found == ids(sf_dir)
