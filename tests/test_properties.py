@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hearth.ml.knn import knn_neighbours
+from hearth.ml.knn import Cells, knn_neighbours
 from hearth.ml.power import fit_lambda
 from hearth.operators.grouped import global_rank, stratified_folds
 from hearth.operators.intervals import free_intervals
@@ -70,13 +70,28 @@ def test_knn_matches_brute_force(spark):
     query = [(1000 + i, None, float(rng.randint(1, 3)), float(rng.randint(0, 2)), rng.random() * 5) for i in range(40)]
     schema = "pid long, y int, a double, b double, c double"
     tr, q = spark.createDataFrame(train, schema), spark.createDataFrame(query, schema)
-    got = knn_neighbours(tr, q, ["a", "b", "c"], 5, "pid", "y", "pid", block="c").collect()
+    got = knn_neighbours(tr, q, ["a", "b", "c"], 5, "pid", "y", "pid").collect()
     for qid, _, a, b, c in query:
         d = sorted((math.dist((a, b, c), (ta, tb, tc)), tid) for tid, _, ta, tb, tc in train)[:5]
         mine = sorted((r["rank"], r["neighbour_id"]) for r in got if r["pid"] == qid)
         assert [t for _, t in mine] == [t for _, t in d]
 
 
+def test_a_search_radius_meets_few_cells_and_misses_no_point():
+    rng = np.random.default_rng(3)
+    points = np.column_stack([rng.integers(1, 4, 20_000), rng.integers(0, 2, 20_000), rng.random(20_000) * 6]).astype(float)
+    cells = Cells(points, 8)
+    own = cells.of(points)
+    cells.fit_boxes([(c, points[own == c].min(axis=0), points[own == c].max(axis=0)) for c in np.unique(own)])
+    assert 8 <= np.bincount(own)[np.unique(own)].min() and np.bincount(own).max() < 100
+    queries, radius = points[:50] + [0, 0, 0.001], np.full(50, 0.01)
+    at, cell = cells.within(queries, radius)
+    for i, q in enumerate(queries):
+        inside = np.flatnonzero(np.linalg.norm(points - q, axis=1) <= radius[i])
+        assert set(own[inside]) <= set(cell[at == i])
+        assert np.isin(own, cell[at == i]).sum() < 400
+
+
 def test_box_cox_lambda_matches_grid(spark):
     rng = np.random.default_rng(1)
     x = rng.lognormal(10, 0.6, 400)
