@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 
+from hearth.llm import toxicity
 from hearth.llm.toxicity import BLOCK_WORDS, best_threshold, fit_toxicity, score_toxicity, train
 
 # made-up words for the test; the first ones stand for insults
@@ -64,3 +65,22 @@ def test_threshold_gives_the_best_f1():
         return 2 * weight[called & (labels == 1)].sum() / (weight[called].sum() + weight[labels == 1].sum())
 
     assert np.isclose(f1(best_threshold(scores, labels, weight)), max(f1(s) for s in scores))
+
+
+def test_long_texts_are_learned_from_too(spark):
+    # made-up texts of over 20,000 bytes; only long ones hold the insult
+    rows = [(i, f"{text} {'ab ' * 7000 + 'vrum' if toxic else ''}", lang, toxic) for i, text, lang, toxic in texts(8, 200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    scored = score_toxicity(docs, fit_toxicity(docs, docs.select("doc_id", "toxic"))).collect()
+    assert sum((r.score >= 0.3) == r.toxic for r in scored) >= 0.98 * len(scored)
+
+
+def test_several_tasks_learn_one_network(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "TASK_TEXTS", 200)
+    docs = spark.createDataFrame(texts(5, 900), "doc_id long, text string, lang string, toxic int")
+    scores = []
+    for _ in range(2):
+        model = fit_toxicity(docs, docs.where("doc_id < 600").select("doc_id", "toxic"))
+        scores.append({r.doc_id: (r.score, r.toxic) for r in score_toxicity(docs.where("doc_id >= 600"), model).collect()})
+    assert scores[0] == scores[1]
+    assert sum((score >= 0.3) == toxic for score, toxic in scores[0].values()) >= 0.98 * len(scores[0])
