@@ -4,6 +4,9 @@ from collections import Counter
 
 import numpy as np
 
+import pyarrow as pa
+
+from hearth.llm import phrases
 from hearth.llm.phrases import collocations, frequent_prefixes
 
 
@@ -80,3 +83,19 @@ def test_light_parts_are_abandoned_unless_a_neighbour_may_hold_more():
     assert {(int(first[r]), int(second[r]) if d > 1 else None): n for (r, d), n in found.items()} == {
         (0, None): 1, (0, 5): 1, (1, None): 3, (1, 0): 2, (3, None): 1,
     }
+
+
+def test_suffixes_leave_in_small_batches(monkeypatch):
+    monkeypatch.setattr(phrases, "BATCH_ROWS", 10)
+    texts = [f"w{i} w{i + 1} w{i % 7}. w{i}".encode() for i in range(200)]
+    batch = pa.record_batch({"lang": pa.array([b"en"] * 200), "text": pa.array(texts)})
+    (chunk,) = phrases._chunks([batch])
+    found = list(phrases._suffixes(chunk, np.full(512, 255, np.uint8)))
+    assert len(found) > 10 and max(b.num_rows for b in found) <= 10
+    assert sum(sum(b["n"].to_pylist()) for b in found) == 800
+
+
+def test_packed_table_is_read_like_its_bits():
+    rng = np.random.default_rng(3)
+    bits, hashes = rng.random(4096) < 0.5, rng.integers(0, 2**64, 1000, np.uint64)
+    assert (phrases._has_place(np.packbits(bits), hashes) == bits[hashes >> np.uint64(52)]).all()
