@@ -3,7 +3,6 @@ import re
 from collections import Counter
 
 import numpy as np
-
 import pyarrow as pa
 
 from hearth.llm import phrases
