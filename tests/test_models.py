@@ -131,3 +131,26 @@ def test_verdict_scores_on_known_predictions(spark, sf_dir):
     assert tuple(post_models.verdict_scores(train, scored.limit(0)).first()) == (0, None, None, None)
     whole = post_models.verdict_metrics(spark, sf_dir).first()
     assert whole["n"] > 0 and whole["accuracy"] > whole["majority_rate"]
+
+
+def test_one_neighbour_search_a_fold_serves_every_setting(spark, monkeypatch):
+    # passengers made up for this test: fares tell who survived, but for one in seven
+    rows = [(i, i % 2 if i % 7 else 1 - i % 2, 1, 0, 0, 0, 9.0, float(i % 2 * 50 + i), 1 + i // 40, i % 40 % 2) for i in range(80)]
+    df = spark.createDataFrame(rows, "passenger_id int, survived int, pclass int, female int, sibsp int, parch int, fare double, "
+                                     "log_fare double, repeat int, fold int").withColumn("log_fare", F.col("log_fare") % 37)
+    searches, search = [], M.knn_neighbours
+    monkeypatch.setattr(M, "knn_neighbours", lambda *given: searches.append(given[3]) or search(*given))
+    both = {r["best_params"]: r["scores"] for r in M._knn_cv(df, 2, 2, [1, 5])}
+    assert searches == [5] * 4
+    assert both == {f"k={k}": M._knn_cv(df, 2, 2, [k])[0]["scores"] for k in (1, 5)}
+
+
+def test_training_rows_of_a_fold_carry_no_history(spark):
+    from hearth.ml.selection import fold_frames, preprocessing, release
+
+    df = spark.createDataFrame([(float(i), i % 3) for i in range(30)], "x double, fold int")
+    frames = fold_frames(df, preprocessing(["x"]), "fold", range(3))
+    for _, train, _ in frames:
+        plan = train._jdf.queryExecution().executedPlan().toString()
+        assert "Project" not in plan and "InMemoryTableScan" not in plan
+    release(frames)
